@@ -50,7 +50,8 @@ RUN_BATCHES = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY snapshot_at, listing_id
-    ORDER BY observed_at DESC NULLS LAST, fingerprint DESC NULLS LAST, url DESC NULLS LAST, source DESC NULLS LAST) AS rn
+    ORDER BY observed_at DESC NULLS LAST, fingerprint DESC NULLS LAST, url DESC NULLS LAST, source DESC NULLS LAST,
+             title DESC NULLS LAST, price DESC NULLS LAST, brand DESC NULLS LAST, product_line DESC NULLS LAST, model DESC NULLS LAST, storage DESC NULLS LAST, ram DESC NULLS LAST, condition DESC NULLS LAST, shipping DESC NULLS LAST) AS rn
   FROM ({SILVER_ROWS}) s
 ) WHERE rn = 1
 """
@@ -148,7 +149,8 @@ _MERGE_BATCH = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY listing_id
-    ORDER BY observed_at DESC NULLS LAST, fingerprint DESC NULLS LAST, url DESC NULLS LAST, source DESC NULLS LAST) AS rn
+    ORDER BY observed_at DESC NULLS LAST, fingerprint DESC NULLS LAST, url DESC NULLS LAST, source DESC NULLS LAST,
+             title DESC NULLS LAST, price DESC NULLS LAST, brand DESC NULLS LAST, product_line DESC NULLS LAST, model DESC NULLS LAST, storage DESC NULLS LAST, ram DESC NULLS LAST, condition DESC NULLS LAST, shipping DESC NULLS LAST, snapshot_at DESC NULLS LAST) AS rn
   FROM ({SILVER_ROWS}) s
   WHERE (source, snapshot_at) IN (SELECT (source, max(snapshot_at)) FROM raw_listings GROUP BY source)
 ) WHERE rn = 1
@@ -256,7 +258,8 @@ def _at(which: str) -> str:
     return f"""
 SELECT source, listing_id, snapshot_at, price FROM (
   SELECT s.*, row_number() OVER (PARTITION BY s.source, s.listing_id
-                                 ORDER BY observed_at DESC NULLS LAST, fingerprint DESC NULLS LAST, url DESC NULLS LAST) AS rn
+                                 ORDER BY observed_at DESC NULLS LAST, fingerprint DESC NULLS LAST, url DESC NULLS LAST,
+                                          price DESC NULLS LAST) AS rn
   FROM ({SILVER_ROWS}) s JOIN ({_SOURCE_SNAPS}) p ON p.source = s.source AND p.{which} = s.snapshot_at
 ) WHERE rn = 1
 """
@@ -400,7 +403,8 @@ WHERE regexp_matches(url, 'MLA-?[0-9]+') AND len(price) > 0
 ITEMS_TO_RAW_ROWS = f"""
 SELECT listing_id, url, title, shipping, condition, price, storage, brand, product_line, model, ram,
        fingerprint, observed_at, source, snapshot_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY snapshot_at, fingerprint ORDER BY fetched_epoch, source, url) AS rn
+  SELECT *, row_number() OVER (PARTITION BY snapshot_at, fingerprint
+                             ORDER BY fetched_epoch, source, url, listing_id NULLS FIRST, title NULLS FIRST, shipping NULLS FIRST, condition NULLS FIRST, price NULLS FIRST, storage NULLS FIRST, brand NULLS FIRST, product_line NULLS FIRST, model NULLS FIRST, ram NULLS FIRST, observed_at NULLS FIRST) AS rn
   FROM (SELECT *, sha256(coalesce(title, '') || '|' || coalesce(price, '') || '|' || listing_id) AS fingerprint
         FROM ({_ITEM_ROWS}) i)
 ) WHERE rn = 1
@@ -411,7 +415,8 @@ SELECT listing_id, url, title, shipping, condition, price, storage, brand, produ
        fingerprint, observed_at, source, snapshot_at FROM (
   SELECT * EXCLUDE (fingerprint), nf AS fingerprint,
          row_number() OVER (PARTITION BY snapshot_at, nf
-                            ORDER BY TRY_CAST(observed_at AS BIGINT) NULLS FIRST, source, url) AS rn
+                            ORDER BY TRY_CAST(observed_at AS BIGINT) NULLS FIRST, source NULLS FIRST, url NULLS FIRST,
+                                     listing_id NULLS FIRST, title NULLS FIRST, shipping NULLS FIRST, condition NULLS FIRST, price NULLS FIRST, storage NULLS FIRST, brand NULLS FIRST, product_line NULLS FIRST, model NULLS FIRST, ram NULLS FIRST, observed_at NULLS FIRST) AS rn
   FROM (SELECT *, sha256(coalesce(title, '') || '|' || coalesce(price, '') || '|' || coalesce(listing_id, '')) AS nf
         FROM raw_listings)
 ) WHERE rn = 1
