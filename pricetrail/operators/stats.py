@@ -33,7 +33,7 @@ def approx_price_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFram
     return g.select("brand", "model", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_distinct_listings(silver: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_listings(silver: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Approximate distinct listing ids per (snapshot_at, source).
 
     A HyperLogLog++ sketch per group gives the estimate without shuffling the

@@ -132,7 +132,7 @@ def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     per source and snapshot; returns the compacted rows."""
     lake = _lake(spark)
     # Many small files per partition, as a per-id layout or frequent appends leave.
-    small = L.with_snapshot(silver_rows(spark, data_dir)).repartition(64)
+    small = L.with_snapshot(silver_rows(spark, data_dir)).repartition(16)
     small.write.partitionBy("source", "snapshot").parquet(lake.silver)
     out = L.compact(spark, lake.silver, f"{lake.root}/silver_compacted", BRONZE_SCHEMA)
     return out.select(*BRONZE_SCHEMA.fieldNames())
