@@ -18,8 +18,14 @@ def price_updates(state: DataFrame) -> DataFrame:
     ('changed' before 'new'), then listing_id.
 
     The filter runs before the only sort, which is last. Delisted listings keep
-    their last pair of prices and so keep appearing; ``fresh_rows`` removes them.
+    their last pair of prices and so keep appearing in every later report.
     """
+    return report_rows(state).orderBy("status", "listing_id")
+
+
+def report_rows(state: DataFrame) -> DataFrame:
+    """The report's rows without the final sort, for consumers that filter,
+    rank or join them and would gain nothing from a global order."""
     return (
         changed_or_new(state)
         .select(
@@ -29,7 +35,6 @@ def price_updates(state: DataFrame) -> DataFrame:
             change_status("previous_price").alias("status"),
             F.col("observed_at").alias("entered_at"),
         )
-        .orderBy("status", "listing_id")
     )
 
 

@@ -33,9 +33,16 @@ def reduce_greatest(df: DataFrame, keys: list[str], order: tuple[str, ...] | lis
     ).select(*df.columns)
 
 
-def run_batches(silver: DataFrame) -> DataFrame:
+def run_batches(silver: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per run, one silver row per listing id: the greatest by
-    (observed_at, fingerprint, url, source). Ids compare exactly."""
+    (observed_at, fingerprint, url, source). Ids compare exactly.
+
+    ``columns`` narrows the carried row to what the caller needs (besides the
+    keys and the ordering columns), so the scan reads fewer columns and the
+    shuffle moves narrower rows."""
+    if columns is not None:
+        keep = ["snapshot_at", "listing_id", *BATCH_ORDER, *[c for c in columns if c not in BATCH_ORDER]]
+        silver = silver.select(*[c for c in silver.columns if c in keep])
     return reduce_greatest(silver, ["snapshot_at", "listing_id"])
 
 

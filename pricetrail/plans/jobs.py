@@ -50,9 +50,9 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.to_silver(raw_listings(spark, data_dir))
 
 
-def run_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run, one silver row per listing id."""
-    return runs.run_batches(silver_rows(spark, data_dir))
+def run_batches(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Per run, one silver row per listing id (optionally narrowed)."""
+    return runs.run_batches(silver_rows(spark, data_dir), columns)
 
 
 def _lake(spark: SparkSession) -> P.Lake:
@@ -259,6 +259,10 @@ def report_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.price_updates(replay_all_runs(spark, data_dir))
 
 
+def _report_rows_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.report_rows(replay_all_runs(spark, data_dir))
+
+
 def _last_run(spark: SparkSession, data_dir: str):
     return raw_listings(spark, data_dir).select(F.max("snapshot_at")).scalar()
 
@@ -266,30 +270,30 @@ def _last_run(spark: SparkSession, data_dir: str):
 def stale_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows of listings absent from the latest run."""
     seen = silver_rows(spark, data_dir).where(F.col("snapshot_at") == _last_run(spark, data_dir)).select("listing_id")
-    return report_after_replay(spark, data_dir).join(seen, "listing_id", "left_anti").select(
+    return _report_rows_after_replay(spark, data_dir).join(seen, "listing_id", "left_anti").select(
         "listing_id", "status", "price", "previous_price", "entered_at"
     )
 
 
 def fresh_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows whose change was accepted at the latest run."""
-    last = run_batches(spark, data_dir).where(F.col("snapshot_at") == _last_run(spark, data_dir)).select(
+    last = run_batches(spark, data_dir, []).where(F.col("snapshot_at") == _last_run(spark, data_dir)).select(
         "listing_id", F.col("observed_at").alias("entered_at")
     )
-    return report_after_replay(spark, data_dir).join(last, ["listing_id", "entered_at"], "left_semi").orderBy(
+    return _report_rows_after_replay(spark, data_dir).join(last, ["listing_id", "entered_at"], "left_semi").orderBy(
         "status", "listing_id"
     )
 
 
 def top_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.top_price_drops(report_after_replay(spark, data_dir))
+    return report.top_price_drops(_report_rows_after_replay(spark, data_dir))
 
 
 # --- history analyses -------------------------------------------------------------
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.price_history(run_batches(spark, data_dir))
+    return history.price_history(run_batches(spark, data_dir, ["price"]))
 
 
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +344,7 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_model_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.brand_model_price_stats(run_batches(spark, data_dir))
+    return stats.brand_model_price_stats(run_batches(spark, data_dir, ["brand", "model", "price"]))
 
 
 def approx_price_quantiles_by_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,7 +190,7 @@ def replace_report(spark: SparkSession, state: DataFrame, lake: Lake) -> DataFra
     """Writes the report as a fresh version (rows and schema replaced) and
     returns it in status, listing_id order."""
     table = lake.price_updates(spark)
-    table.write(report.price_updates(state))
+    table.write(report.report_rows(state))
     return table.read().orderBy("status", "listing_id")
 
 

@@ -55,7 +55,7 @@ def fold_batch(spark: SparkSession, batch: DataFrame, lake: Lake, start_state: D
     state_t.write(merge.enforce_not_null(new_state, STATE_REQUIRED, "listings"))
     state = state_t.read()
     registry_t.write(merge.enforce_not_null(merge.upsert_ids(registry_t.read(), state), REGISTRY_REQUIRED, "listing_ids"))
-    report_t.write(report.price_updates(state))
+    report_t.write(report.report_rows(state))
     counts = silver.groupBy("source", "snapshot_at").agg(F.count(F.lit(1)).alias("row_count"))
     append_audit(audit_rows(counts, "listings"), lake.audit)
 
