@@ -21,7 +21,7 @@ from urllib.parse import urljoin, urlsplit
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -247,6 +247,22 @@ def _extract_udf(html: pd.Series, url: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(data)
 
 
+# Parsing is costly: marked non-deterministic so the optimiser never copies the
+# call into a pushed-down filter and evaluates it twice.
+_extract_udf = _extract_udf.asNondeterministic()
+
+
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound Python, so it needs every core. When the input
+    arrives in fewer partitions than the cluster has cores (one large file,
+    say), it is spread round-robin first; an input already split that finely
+    is left alone, so large crawls pay no extra shuffle."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def extract_fields(html: Column | str, url: Column | str) -> Column:
     """Struct of match lists (title, price, shipping, condition, storage,
     brand, product_line, model, ram) and resolved link targets (links) per page;

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.html import extract_fields
+from pricetrail.functions.html import extract_fields, spread_for_parsing
 
 # Result pages to follow, then product pages to parse; the first rule wins.
 PAGE_PATTERN = "/_Desde_[0-9]+"
@@ -40,7 +40,8 @@ def seed_urls(settings: DataFrame) -> DataFrame:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Distinct absolute http(s) link targets of every page with a body."""
-    parsed = pages.where(F.col("html").isNotNull()).select("page_id", "url", extract_fields("html", "url").alias("_x"))
+    bodies = spread_for_parsing(pages.where(F.col("html").isNotNull()).select("page_id", "url", "html"))
+    parsed = bodies.select("page_id", "url", extract_fields("html", "url").alias("_x"))
     return parsed.select("page_id", "url", F.explode(F.array_distinct("_x.links")).alias("target"))
 
 
