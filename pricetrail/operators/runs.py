@@ -110,3 +110,16 @@ def previous_and_newest(raw: DataFrame) -> DataFrame:
         F.max(F.when(F.col("recency") == 1, F.col("snapshot_at"))).alias("newest_snapshot_at"),
         F.max(F.when(F.col("recency") == 2, F.col("snapshot_at"))).alias("previous_snapshot_at"),
     )
+
+
+def retained(df: DataFrame, as_of: Column, days: int = 7) -> DataFrame:
+    """Rows of recent snapshots (at or after ``as_of - days``) plus, always,
+    each source's newest snapshot; rows unchanged, repeats kept.
+
+    The per-source newest comes from a one-row-per-source aggregate joined
+    back on (source, snapshot_at)."""
+    recent = df.where(F.col("snapshot_at") >= as_of - F.make_interval(days=F.lit(days)))
+    newest = df.join(latest_per_source(df), ["source", "snapshot_at"], "left_semi").where(
+        F.col("snapshot_at") < as_of - F.make_interval(days=F.lit(days))
+    )
+    return recent.unionByName(newest)

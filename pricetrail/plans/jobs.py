@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.text import fingerprint
@@ -118,11 +118,10 @@ def retain_recent_snapshots(spark: SparkSession, data_dir: str, as_of: dt.dateti
     lake = _lake(spark)
     L.write_snapshots(raw_listings(spark, data_dir), lake.raw)
     stored = L.read_snapshots(spark, lake.raw, RAW_SCHEMA)
-    snaps = stored.groupBy("source", "snapshot").agg(F.max("snapshot_at").alias("snapshot_at"))
     cutoff = F.lit(as_of).cast("timestamp") if as_of is not None else stored.select(F.max("snapshot_at")).scalar()
-    newest = F.max("snapshot_at").over(Window.partitionBy("source"))
-    keep = (F.col("snapshot_at") >= cutoff - F.make_interval(days=F.lit(days))) | (F.col("snapshot_at") == newest)
-    dropped = [(r["source"], r["snapshot"]) for r in snaps.withColumn("_keep", keep).where(~F.col("_keep")).collect()]
+    snaps = stored.select("source", "snapshot", "snapshot_at").distinct()
+    kept = runs.retained(snaps, cutoff, days).select("source", "snapshot")
+    dropped = [(r["source"], r["snapshot"]) for r in snaps.join(kept, ["source", "snapshot"], "left_anti").collect()]
     L.drop_snapshot_folders(spark, lake.raw, dropped, lake.root)
     return L.read_snapshots(spark, lake.raw, RAW_SCHEMA).select(*RAW_COLUMNS)
 

@@ -9,11 +9,14 @@ path-safe UTC stamp ``yyyy-MM-dd_HH-mm-ss`` of ``snapshot_at``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricetrail.functions.text import snapshot_name
+from pricetrail.schemas import RAW_SCHEMA
 from pricetrail.sources import workspace
 
 # Rows per output file; keeps files a reasonable size whatever the partition.
@@ -47,14 +50,59 @@ def write_snapshots(df: DataFrame, root: str, sort_key: str | None = None) -> No
     _writer(out, ["source", "snapshot"]).parquet(root)
 
 
-def read_snapshots(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Reads a snapshot lake; ``source`` and ``snapshot`` come from the folders.
-    Filters on them prune folders."""
+def to_raw(records: DataFrame) -> DataFrame:
+    """Conforms records to the raw layout: every raw column as nullable text
+    (snapshot_at stays a timestamp); a field the records lack is NULL."""
+    have = set(records.columns)
+    return records.select(*[
+        (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in RAW_SCHEMA.fields
+    ])
+
+
+def read_snapshot(spark: SparkSession, root: str, schema: StructType, source: str | None = None,
+                  snapshot: str | None = None) -> DataFrame:
+    """Reads one snapshot per source: the given ``snapshot`` stamp, or by
+    default each source's own newest folder. Only those folders are read; the
+    choice comes from the folder listing, not from the data. An error when a
+    requested source has no snapshot."""
+    folders = snapshot_folders(spark, root)
+    if source is not None:
+        folders = [f for f in folders if f[0] == source]
+    if snapshot is not None:
+        chosen = [f for f in folders if f[1] == snapshot]
+    else:
+        newest: dict[str, str] = {}
+        for src, snap in folders:
+            if snapshot_time_of(snap) is not None and (src not in newest or snap > newest[src]):
+                newest[src] = snap
+        chosen = sorted(newest.items())
+    if not chosen:
+        raise FileNotFoundError(f"no snapshot under {root} for source={source!r} snapshot={snapshot!r}")
+    paths = [f"{root}/source={src}/snapshot={snap}" for src, snap in chosen]
+    return read_snapshots_at(spark, root, schema, paths)
+
+
+def snapshot_time_of(stamp: str) -> dt.datetime | None:
+    """The stamp's time when it is a valid ``yyyy-MM-dd_HH-mm-ss``, else None."""
+    try:
+        return dt.datetime.strptime(stamp, "%Y-%m-%d_%H-%M-%S")
+    except ValueError:
+        return None
+
+
+def read_snapshots_at(spark: SparkSession, root: str, schema: StructType, paths: list[str]) -> DataFrame:
     full = StructType(
         [f for f in schema.fields if f.name != "source"]
         + [StructField("source", StringType()), StructField("snapshot", StringType())]
     )
-    return spark.read.schema(full).option("basePath", root).parquet(root)
+    return spark.read.schema(full).option("basePath", root).parquet(*paths)
+
+
+def read_snapshots(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Reads a snapshot lake; ``source`` and ``snapshot`` come from the folders.
+    Filters on them prune folders."""
+    return read_snapshots_at(spark, root, schema, [root])
 
 
 def overwrite_sources(df: DataFrame, root: str) -> None:
@@ -105,7 +153,3 @@ def drop_snapshot_folders(spark: SparkSession, root: str, pairs: list[tuple[str,
     for source, snap in pairs:
         workspace.delete_own(spark, f"{root}/source={source}/snapshot={snap}", owner_root)
 
-
-def snapshot_literal(df: DataFrame) -> DataFrame:
-    """Adds ``snapshot`` (UTC stamp) to rows that carry ``snapshot_at``."""
-    return df.withColumn("snapshot", snapshot_name(F.col("snapshot_at")))

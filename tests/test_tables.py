@@ -88,3 +88,32 @@ def test_no_python_outside_page_parsing(spark, sf0001):
     for name in ("report_after_replay", "daily_change_counts", "snapshot_diff_counts", "items_to_raw_rows"):
         plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, name
+
+
+def test_read_snapshot_defaults_to_each_sources_newest(spark):
+    root = fresh(spark)
+    L.write_snapshots(raw_rows(spark, "acme", 1, 3), root)
+    L.write_snapshots(raw_rows(spark, "acme", 2, 2), root)
+    L.write_snapshots(raw_rows(spark, "zeta", 1, 1), root)
+    got = L.read_snapshot(spark, root, RAW_SCHEMA).groupBy("source", "snapshot").count().collect()
+    assert sorted(tuple(r) for r in got) == [("acme", "2024-05-02_06-00-00", 2), ("zeta", "2024-05-01_06-00-00", 1)]
+    one = L.read_snapshot(spark, root, RAW_SCHEMA, source="acme", snapshot="2024-05-01_06-00-00").count()
+    assert one == 3
+    with pytest.raises(FileNotFoundError):
+        L.read_snapshot(spark, root, RAW_SCHEMA, source="nobody")
+
+
+def test_to_raw_fills_missing_fields(spark):
+    df = spark.createDataFrame([("MLA1", 5, dt.datetime(2024, 5, 1))], "listing_id string, price int, snapshot_at timestamp")
+    row = L.to_raw(df).first()
+    assert row.listing_id == "MLA1" and row.price == "5" and row.title is None and L.to_raw(df).columns == RAW_SCHEMA.fieldNames()
+
+
+def test_missing_source_snapshot_is_an_error(spark, sf0001):
+    from pricetrail.sources import objects
+
+    latest = objects.latest_snapshot(jobs.list_snapshots(spark, sf0001))
+    some = latest.where("layer = 'raw'").first().source
+    assert objects.require_sources(latest, "raw", [some]).count() == 1
+    with pytest.raises(LookupError):
+        objects.require_sources(latest, "raw", [some, "no-such-source"])
