@@ -116,7 +116,10 @@ class _TreeBuilder(HTMLParser):
                     break
                 if t in bounds:
                     break
-        node = _Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
+        first_wins: dict[str, str] = {}
+        for k, v in attrs:
+            first_wins.setdefault(k, v if v is not None else "")
+        node = _Node(tag, first_wins, self.stack[-1])
         self.stack[-1].children.append(node)
         self._text_open = False
         if tag not in _VOID:
@@ -145,10 +148,20 @@ class _TreeBuilder(HTMLParser):
         self._text_open = False
 
 
+def _drop_cut_tag(html: str) -> str:
+    """A page cut off inside a tag ends with an unterminated ``<name ...``;
+    HTML parsers discard such a tag at end of input rather than read it as
+    text."""
+    i = html.rfind("<")
+    if i != -1 and html.find(">", i) == -1 and i + 1 < len(html) and (html[i + 1].isalpha() or html[i + 1] in "/!?"):
+        return html[:i]
+    return html
+
+
 def parse(html: str) -> _Node:
     b = _TreeBuilder()
     try:
-        b.feed(html)
+        b.feed(_drop_cut_tag(html))
         b.close()
     except Exception:
         pass

@@ -45,6 +45,8 @@ def test_variants():
     assert extract_page(PAGE.replace("<h1> Acme Nova 5 <small>promo</small></h1>", ""), URL)["title"] == []
     cut = extract_page(PAGE[:300], URL)
     assert cut["title"] == [" Acme Nova 5 "]
+    assert extract_page("<h1>Acme Nova <spa", URL)["title"] == ["Acme Nova "]
+    assert extract_page("<h1>A < B</h1>", URL)["title"] == ["A < B"]
     entities = extract_page("<h1>A &amp B &nbsp;C\r\nD</h1>", URL)
     assert entities["title"] == ["A & B  C\r\nD"]
 
