@@ -58,10 +58,10 @@ class Lake:
         return f"{self.root}/run_audit"
 
     def listings(self, spark: SparkSession) -> VersionedTable:
-        return VersionedTable(spark, f"{self.root}/listings", STATE_SCHEMA)
+        return VersionedTable(spark, f"{self.root}/listings", STATE_SCHEMA, bucket_key="listing_id")
 
     def listing_ids(self, spark: SparkSession) -> VersionedTable:
-        return VersionedTable(spark, f"{self.root}/listing_ids", REGISTRY_SCHEMA)
+        return VersionedTable(spark, f"{self.root}/listing_ids", REGISTRY_SCHEMA, bucket_key="listing_id")
 
     def price_updates(self, spark: SparkSession) -> VersionedTable:
         return VersionedTable(spark, f"{self.root}/price_updates", REPORT_SCHEMA)

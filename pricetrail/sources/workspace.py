@@ -57,3 +57,8 @@ def delete_own(spark: SparkSession, path: str, owner_root: str) -> None:
         raise ValueError(f"refusing to delete {path}: not inside {owner_root}")
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)

@@ -117,3 +117,22 @@ def test_missing_source_snapshot_is_an_error(spark, sf0001):
     assert objects.require_sources(latest, "raw", [some]).count() == 1
     with pytest.raises(LookupError):
         objects.require_sources(latest, "raw", [some, "no-such-source"])
+
+
+def test_bucketed_state_is_not_shuffled_by_a_merge(spark, sf0001):
+    from pricetrail.operators import runs
+
+    lake = P.Lake(fresh(spark))
+    table = lake.listings(spark)
+    table.write(jobs.listing_state(spark, sf0001))
+    # a later session knows only the folder: forget the catalog entry
+    spark.sql(f"DROP TABLE IF EXISTS {table._table_name(0)}")
+    assert not workspace.exists(spark, f"{table.path}/v=00000001")
+    state = lake.listings(spark).read()
+    assert state.count() == jobs.listing_state(spark, sf0001).count()
+    batch = runs.merge_batch(clean.to_silver(jobs.raw_listings(spark, sf0001)))
+    plan = merge.upsert_with_previous(state, batch)._jdf.queryExecution().executedPlan().toString()
+    scan_side = [line for line in plan.splitlines() if table._table_name(0) in line]
+    assert scan_side and "Bucketed: true" in scan_side[0]
+    # one shuffle: the batch's one-row-per-id aggregate, whose partitioning the join reuses
+    assert plan.count("Exchange hashpartitioning") == 1
