@@ -25,7 +25,8 @@ def upsert_with_previous(state: DataFrame, batch: DataFrame, only_newer: bool =
     * state only: unchanged. Nothing is deleted.
 
     Presence flags decide each case; ``coalesce(new, old)`` would wrongly keep
-    values the batch erases. The full outer join shuffles both sides by id once;
+    values the batch erases. The full outer join is on listing id: a state
+    stored bucketed by id is read in place and only the batch is shuffled, and
     after the batch's one-row-per-id reduction no id is skewed.
     """
     s = state.select(*STATE_COLUMNS).withColumn("_in_state", F.lit(True)).alias("s")
@@ -84,6 +85,51 @@ def replay_runs(runs: DataFrame, state: DataFrame | None = None) -> DataFrame:
     return final.select("listing_id", previous.alias("previous_price"), *TRACKED_COLUMNS)
 
 
+def fold_runs(state: DataFrame, runs: DataFrame) -> DataFrame:
+    """Same result as ``replay_runs(runs, state)``, shaped for a large state
+    and a small batch of runs: the state is only joined by listing id (a
+    bucketed state is read in place, never shuffled), and the per-listing
+    window runs over the batch rows alone.
+
+    Each batch row carries the state's observed_at and price. A row of a
+    listing in the state is accepted when its observed_at is strictly later
+    than the state's and than every earlier batch row's; a new listing's first
+    row is accepted as the insert. The last accepted row per listing becomes
+    its new state; its previous_price is the price of the accepted row before
+    it, or the state's price when it is the first accepted one.
+    """
+    cols = ["listing_id", *TRACKED_COLUMNS]
+    known = state.select(
+        "listing_id", F.lit(True).alias("_in_state"), F.col("observed_at").alias("_state_obs"),
+        F.col("price").alias("_state_price"),
+    )
+    rows = runs.select(*cols, "snapshot_at").join(known, "listing_id", "left")
+    w = Window.partitionBy("listing_id").orderBy("snapshot_at")
+    prior_max = F.max("observed_at").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    first_obs = F.first("observed_at").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    beats_prior = prior_max.isNull() | F.coalesce(F.col("observed_at") > prior_max, F.lit(False))
+    in_state = F.col("_in_state").isNotNull()
+    accepted = F.when(
+        in_state, F.coalesce(F.col("observed_at") > F.col("_state_obs"), F.lit(False)) & beats_prior
+    ).otherwise(
+        (F.row_number().over(w) == 1)
+        | (first_obs.isNotNull() & F.coalesce(F.col("observed_at") > prior_max, F.lit(False)))
+    )
+    acc = rows.withColumn("_accepted", accepted).where("_accepted")
+    prior_price = F.lag("price").over(w)
+    has_prior = F.lag(F.lit(1)).over(w).isNotNull()
+    last = acc.withColumn("_last", F.lead(F.lit(1)).over(w).isNull()).withColumn(
+        "_previous", F.when(has_prior, prior_price).when(in_state, F.col("_state_price"))
+    ).where("_last")
+    updates = last.select(*cols, F.col("_previous").alias("previous_price"), F.lit(True).alias("_upd")).alias("u")
+    st = state.select(*STATE_COLUMNS).alias("s")
+    joined = st.join(updates, F.col("s.listing_id") == F.col("u.listing_id"), "full_outer")
+    take = F.col("u._upd").isNotNull()
+    out = [F.coalesce(F.col("s.listing_id"), F.col("u.listing_id")).alias("listing_id")]
+    out += [F.when(take, F.col(f"u.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in STATE_COLUMNS[1:]]
+    return joined.select(*out)
+
+
 def upsert_ids(registry: DataFrame, state: DataFrame) -> DataFrame:
     """Registry merge: ids in the state get the state's url, new ids are added,
     registry-only ids keep their row. Other state columns are ignored."""

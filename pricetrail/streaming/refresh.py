@@ -4,7 +4,8 @@ listing state, the id registry and the report with Structured Streaming.
 The stream reads new raw files (a file source over the snapshot lake, its
 progress kept in a checkpoint), and each micro-batch runs the batch pipeline
 on what arrived: clean to silver, reduce to one row per listing and run,
-replay those runs onto the current state, then write new versions of the
+fold those runs into the current state (a join on the bucketed state, so
+only the micro-batch is shuffled), then write new versions of the
 state, registry and report and append audit rows.
 
 The gold tables themselves are the streaming state, so no watermark or state
@@ -51,7 +52,7 @@ def fold_batch(spark: SparkSession, batch: DataFrame, lake: Lake, start_state: D
         registry_t.write(merge.enforce_not_null(start_registry.select("listing_id", "url"), REGISTRY_REQUIRED, "listing_ids"))
     silver = clean.to_silver(batch.select(*RAW_COLUMNS))
     batches = runs.run_batches(silver)
-    new_state = merge.replay_runs(batches, state_t.read()).select(*STATE_COLUMNS)
+    new_state = merge.fold_runs(state_t.read(), batches).select(*STATE_COLUMNS)
     state_t.write(merge.enforce_not_null(new_state, STATE_REQUIRED, "listings"))
     state = state_t.read()
     registry_t.write(merge.enforce_not_null(merge.upsert_ids(registry_t.read(), state), REGISTRY_REQUIRED, "listing_ids"))

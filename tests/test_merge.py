@@ -111,6 +111,8 @@ def test_replay_equals_sequential_merges(spark, events, with_state):
     replayed = merge.replay_runs(runs.run_batches(silver), start)
     assert pairs(replayed) == sequential
     assert pairs(merge.replay_runs(runs.run_batches(silver.repartition(7)), start.repartition(3))) == sequential
+    folded = merge.fold_runs(start, runs.run_batches(silver))
+    assert sorted(map(repr, folded.collect())) == sorted(map(repr, replayed.select(*folded.columns).collect()))
 
 
 def test_registry_upsert_and_not_null(spark):
