@@ -5,6 +5,8 @@ import datetime as dt
 from pricetrail.functions.html import extract_page
 from pricetrail.operators import extract, links
 
+# A product page made up for the test: decoy price, heading child, a
+# "Modelo detallado" row that must not match "Modelo", and assorted links.
 PAGE = """<!DOCTYPE html><meta charset="utf-8">
 <h1> Acme Nova 5 <small>promo</small></h1>
 <span class="ui-pdp-subtitle">Nuevo | +100 vendidos</span>

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricetrail.operators import merge, report, runs
 from pricetrail.schemas import BRONZE_SCHEMA, STATE_SCHEMA
 
+# Three made-up daily runs of six listings.
 DAYS = [dt.datetime(2024, 1, 1) + dt.timedelta(days=d) for d in range(3)]
 # id -> price per day (None: not seen that day)
 PRICES = {

@@ -32,6 +32,7 @@ def test_failed_write_keeps_previous_version(spark):
 
 
 def raw_rows(spark, source, day, n):
+    """Made-up raw rows of one source and run."""
     snap = dt.datetime(2024, 5, day, 6, 0, 0)
     rows = [(f"MLA{i}", f"https://x/MLA{i}", "t", None, "Nuevo", "1.000", None, "Acme", None, None, None,
              f"fp{i}", "1714543200", source, snap) for i in range(n)]
