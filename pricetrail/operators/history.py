@@ -161,3 +161,31 @@ def hyphen_variant_ids(raw: DataFrame) -> DataFrame:
         F.count_if("hyphen").alias("hyphen_rows"), F.count_if(~F.col("hyphen")).alias("plain_rows")
     )
     return g.where((F.col("hyphen_rows") > 0) & (F.col("plain_rows") > 0))
+
+
+def run_ordinals(raw: DataFrame) -> DataFrame:
+    """Each distinct run with its position (1 = first). One row per run, so
+    the global numbering sorts a handful of rows, never the data."""
+    runs = raw.select("snapshot_at").distinct()
+    return runs.withColumn("run_no", F.row_number().over(Window.orderBy("snapshot_at")))
+
+
+def reappearances(history: DataFrame, ordinals: DataFrame) -> DataFrame:
+    """Listings that were absent from one or more runs and came back: per
+    return, the runs missed in between and the price change across the gap."""
+    at = ordinals.select("snapshot_at", F.col("run_no").alias("_now"))
+    before = ordinals.select(F.col("snapshot_at").alias("previous_snapshot_at"), F.col("run_no").alias("_then"))
+    back = history.where(F.col("previous_snapshot_at").isNotNull()).join(at, "snapshot_at").join(before, "previous_snapshot_at")
+    return back.where(F.col("_now") - F.col("_then") > 1).select(
+        "listing_id", "snapshot_at", "previous_snapshot_at",
+        (F.col("_now") - F.col("_then") - 1).cast("bigint").alias("missed_runs"),
+        "previous_price", "price", change_pct("price", "previous_price").alias("change_pct"),
+    )
+
+
+def price_drop_alerts(events: DataFrame, last_run, min_drop_pct: float = 10.0) -> DataFrame:
+    """Price cuts of at least ``min_drop_pct`` percent seen at the latest run,
+    for notifying buyers; cuts from a price of 0 have no percent and are left out."""
+    return events.where(
+        (F.col("snapshot_at") == last_run) & (F.col("direction") == "down") & (F.col("change_pct") <= -min_drop_pct)
+    ).select("listing_id", "snapshot_at", "previous_snapshot_at", "previous_price", "price", "change_pct")

@@ -315,6 +315,17 @@ def snapshot_diff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_diff_counts(raw_listings(spark, data_dir), silver_rows(spark, data_dir))
 
 
+def listing_reappearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that vanished for one or more runs and came back, with the gap
+    and the price change across it."""
+    return history.reappearances(price_history(spark, data_dir), history.run_ordinals(raw_listings(spark, data_dir)))
+
+
+def price_drop_alerts(spark: SparkSession, data_dir: str, min_drop_pct: float = 10.0) -> DataFrame:
+    """Price cuts of at least ``min_drop_pct`` percent at the latest run."""
+    return history.price_drop_alerts(price_change_events(spark, data_dir), _last_run(spark, data_dir), min_drop_pct)
+
+
 def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_change_counts(price_history(spark, data_dir), listing_state(spark, data_dir))
 

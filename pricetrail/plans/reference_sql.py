@@ -422,6 +422,23 @@ SELECT listing_id, url, title, shipping, condition, price, storage, brand, produ
 ) WHERE rn = 1
 """
 
+_RUN_NO = "(SELECT snapshot_at, row_number() OVER (ORDER BY snapshot_at) AS run_no FROM (SELECT DISTINCT snapshot_at FROM raw_listings))"
+
+LISTING_REAPPEARANCES = f"""
+SELECT h.listing_id, h.snapshot_at, h.previous_snapshot_at, a.run_no - b.run_no - 1 AS missed_runs,
+       h.previous_price, h.price, {_change_pct('h.price', 'h.previous_price')} AS change_pct
+FROM ({PRICE_HISTORY}) h
+JOIN {_RUN_NO} a ON a.snapshot_at = h.snapshot_at
+JOIN {_RUN_NO} b ON b.snapshot_at = h.previous_snapshot_at
+WHERE a.run_no - b.run_no > 1
+"""
+
+PRICE_DROP_ALERTS = f"""
+SELECT listing_id, snapshot_at, previous_snapshot_at, previous_price, price, change_pct
+FROM ({PRICE_CHANGE_EVENTS}) e
+WHERE snapshot_at = {LAST_RUN} AND direction = 'down' AND change_pct <= -10.0
+"""
+
 # Query name -> reference SQL, for every job whose result SQL can state.
 QUERIES = {
     "raw_to_bronze": RAW_TO_BRONZE,
@@ -469,4 +486,6 @@ QUERIES = {
     "items_to_raw_rows": ITEMS_TO_RAW_ROWS,
     "stream_items_dedupe": ITEMS_TO_RAW_ROWS,
     "rededupe_raw_history": REDEDUPE_RAW_HISTORY,
+    "listing_reappearances": LISTING_REAPPEARANCES,
+    "price_drop_alerts": PRICE_DROP_ALERTS,
 }
