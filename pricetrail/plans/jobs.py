@@ -95,12 +95,10 @@ def rejected_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores raw rows as one snapshot folder per source and run. Written twice
-    to show that a rewrite replaces its own folders and adds nothing."""
+    """Stores raw rows as one snapshot folder per source and run; a rewrite of
+    the same batch replaces its own folders and adds nothing."""
     lake = _lake(spark)
-    raw = raw_listings(spark, data_dir)
-    L.write_snapshots(raw, lake.raw)
-    L.write_snapshots(raw, lake.raw)
+    L.write_snapshots(raw_listings(spark, data_dir), lake.raw)
     return L.read_snapshots(spark, lake.raw, RAW_SCHEMA).select(*RAW_COLUMNS, "snapshot")
 
 
@@ -126,34 +124,6 @@ def retain_recent_snapshots(spark: SparkSession, data_dir: str, as_of: dt.dateti
     return L.read_snapshots(spark, lake.raw, RAW_SCHEMA).select(*RAW_COLUMNS)
 
 
-def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver history written as many small files, then rewritten as few files
-    per source and snapshot; returns the compacted rows."""
-    lake = _lake(spark)
-    # Many small files per partition, as a per-id layout or frequent appends leave.
-    small = L.with_snapshot(silver_rows(spark, data_dir)).repartition(16)
-    small.write.partitionBy("source", "snapshot").parquet(lake.silver)
-    out = L.compact(spark, lake.silver, f"{lake.root}/silver_compacted", BRONZE_SCHEMA)
-    return out.select(*BRONZE_SCHEMA.fieldNames())
-
-
-def append_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Appends bronze batches whose schema gained columns: older runs are
-    written first, then the newest run carrying the raw price text as an added
-    column. Reading merges the schemas; older rows read NULL there."""
-    lake = _lake(spark)
-    raw = raw_listings(spark, data_dir)
-    last = raw.select(F.max("snapshot_at")).scalar()
-    bronze = clean.to_bronze(raw)
-    path = f"{lake.root}/bronze_evolving"
-    L.append_evolving(bronze.where(F.col("snapshot_at") < last), path)
-    newer = raw.where(F.col("snapshot_at") >= last).select(
-        *[e.alias(c) for c, e in clean.bronze_columns().items()], F.col("price").alias("price_text"),
-    )
-    L.append_evolving(newer, path)
-    return L.read_evolving(spark, path)
-
-
 # --- state, registry, report ----------------------------------------------------
 
 

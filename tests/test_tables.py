@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricetrail.operators import clean, merge
 from pricetrail.plans import jobs
 from pricetrail.plans import pipeline as P
-from pricetrail.schemas import RAW_SCHEMA, REGISTRY_SCHEMA
+from pricetrail.schemas import BRONZE_SCHEMA, RAW_SCHEMA, REGISTRY_SCHEMA
 from pricetrail.sources import lake as L
 from pricetrail.sources import workspace
 from pricetrail.sources.tables import VersionedTable
@@ -61,8 +61,14 @@ def test_retention_and_compaction_keep_rows(spark, sf0001):
     newest = {r.source: r.m for r in raw.groupBy("source").agg(F.max("snapshot_at").alias("m")).collect()}
     want = [r for r in raw.collect() if r.snapshot_at >= last - dt.timedelta(days=7) or r.snapshot_at == newest[r.source]]
     assert sorted(map(repr, kept.collect())) == sorted(map(repr, want))
-    compacted = jobs.compact_silver(spark, sf0001)
-    assert sorted(map(repr, compacted.collect())) == sorted(map(repr, clean.to_silver(raw).collect()))
+    root = fresh(spark)
+    silver = clean.to_silver(raw)
+    L.with_snapshot(silver).repartition(16).write.partitionBy("source", "snapshot").parquet(f"{root}/silver")
+    compacted = L.compact(spark, f"{root}/silver", f"{root}/compacted", BRONZE_SCHEMA).select(*silver.columns)
+    assert sorted(map(repr, compacted.collect())) == sorted(map(repr, silver.collect()))
+    files = spark.read.parquet(f"{root}/compacted").select(F.input_file_name()).distinct().count()
+    folders = silver.select("source", "snapshot_at").distinct().count()
+    assert files <= folders
 
 
 def test_failing_stage_stops_the_run(spark, sf0001):
