@@ -28,6 +28,7 @@ from pricetrail.schemas import (
     STATE_SCHEMA,
 )
 from pricetrail.sources import lake as L
+from pricetrail.sources import workspace
 from pricetrail.sources.tables import VersionedTable
 
 
@@ -206,21 +207,18 @@ def daily_run(spark: SparkSession, raw: DataFrame, start_state: DataFrame, start
 
 
 def register_views(spark: SparkSession, lake: Lake) -> list[str]:
-    """Makes every stored layer queryable by name in SQL."""
+    """Makes every stored layer queryable by name in SQL: raw, bronze, silver,
+    listings, listing_ids and price_updates (those that exist)."""
     names = []
-    for name, path, schema in (
-        ("raw", lake.raw, RAW_SCHEMA), ("bronze", lake.bronze, None), ("silver", lake.silver, BRONZE_SCHEMA),
-    ):
-        from pricetrail.sources import workspace
-
-        if not workspace.exists(spark, path):
-            continue
-        if name == "bronze":
-            df = L.read_sources(spark, path, BRONZE_SCHEMA)
-        else:
-            df = L.read_snapshots(spark, path, schema)
-        df.createOrReplaceTempView(name)
-        names.append(name)
+    readers = {
+        "raw": (lake.raw, lambda p: L.read_snapshots(spark, p, RAW_SCHEMA)),
+        "bronze": (lake.bronze, lambda p: L.read_sources(spark, p, BRONZE_SCHEMA)),
+        "silver": (lake.silver, lambda p: L.read_snapshots(spark, p, BRONZE_SCHEMA)),
+    }
+    for name, (path, read) in readers.items():
+        if workspace.exists(spark, path):
+            read(path).createOrReplaceTempView(name)
+            names.append(name)
     for name, table in (
         ("listings", lake.listings(spark)), ("listing_ids", lake.listing_ids(spark)),
         ("price_updates", lake.price_updates(spark)),
