@@ -87,14 +87,21 @@ def trim_spaces(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
+# A decimal integer and nothing else: Spark's own cast would also accept
+# surrounding tabs or newlines.
+_INTEGER = r"^[+-]?[0-9]+$"
+
+
 def to_int_lenient(c: Column | str) -> Column:
     """Decimal integer text to a 32-bit int; NULL for junk or overflow."""
-    return _col(c).try_cast("int")
+    c = _col(c)
+    return F.when(c.rlike(_INTEGER), c.try_cast("int"))
 
 
 def epoch_to_timestamp(c: Column | str) -> Column:
     """Epoch-seconds text to a timestamp; NULL when not an integer."""
-    return F.timestamp_seconds(_col(c).try_cast("bigint"))
+    c = _col(c)
+    return F.timestamp_seconds(F.when(c.rlike(_INTEGER), c.try_cast("bigint")))
 
 
 def snapshot_name(ts: Column | str) -> Column:

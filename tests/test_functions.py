@@ -51,6 +51,7 @@ def test_strip_brand_then_trim(spark, line, brand, want):
 @pytest.mark.parametrize("text,want", [
     ("1.299.999", 1299999), (" 1,299 ", 1299), ("1.299,50", 129950), ("0", 0),
     ("$ 100", None), ("Consultar", None), ("", None), ("3.000.000.000", None), (None, None),
+    ("\t100", None), ("+7", 7), ("1e3", None),
 ])
 def test_price_to_int(spark, text, want):
     df = spark.createDataFrame([(text,)], "c0 string")
