@@ -55,6 +55,15 @@ def run_batches(spark: SparkSession, data_dir: str, columns: list[str] | None =
     return runs.run_batches(silver_rows(spark, data_dir), columns)
 
 
+def _utc(t: dt.datetime):
+    """A timestamp literal for a naive datetime read as UTC, whatever the
+    session or process time zone."""
+    return F.make_timestamp(
+        F.lit(t.year), F.lit(t.month), F.lit(t.day), F.lit(t.hour), F.lit(t.minute),
+        F.lit(t.second + t.microsecond / 1e6).cast("decimal(16,6)"), F.lit("UTC"),
+    )
+
+
 def _lake(spark: SparkSession) -> P.Lake:
     return P.Lake(workspace.new_lake(spark))
 
@@ -116,7 +125,7 @@ def retain_recent_snapshots(spark: SparkSession, data_dir: str, as_of: dt.dateti
     lake = _lake(spark)
     L.write_snapshots(raw_listings(spark, data_dir), lake.raw)
     stored = L.read_snapshots(spark, lake.raw, RAW_SCHEMA)
-    cutoff = F.lit(as_of).cast("timestamp") if as_of is not None else stored.select(F.max("snapshot_at")).scalar()
+    cutoff = _utc(as_of) if as_of is not None else stored.select(F.max("snapshot_at")).scalar()
     snaps = stored.select("source", "snapshot", "snapshot_at").distinct()
     kept = runs.retained(snaps, cutoff, days).select("source", "snapshot")
     dropped = [(r["source"], r["snapshot"]) for r in snaps.join(kept, ["source", "snapshot"], "left_anti").collect()]
@@ -216,10 +225,7 @@ DEFAULT_AS_OF = dt.datetime(2024, 5, 14, 23, 59, 59)
 
 def state_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The state as it stood after the last run at or before ``as_of`` (UTC)."""
-    limit = F.make_timestamp(
-        F.lit(as_of.year), F.lit(as_of.month), F.lit(as_of.day), F.lit(as_of.hour), F.lit(as_of.minute),
-        F.lit(as_of.second), F.lit("UTC"),
-    )
+    limit = _utc(as_of)
     batches = run_batches(spark, data_dir).where(F.col("snapshot_at") <= limit)
     return merge.replay_runs(batches, listing_state(spark, data_dir)).select(*STATE_COLUMNS)
 
