@@ -86,12 +86,17 @@ def newest_snapshot_pairs(raw: DataFrame) -> list[tuple[str, int]]:
     return [(r["source"], r["us"]) for r in rows]
 
 
+# Up to this many (source, snapshot) pairs are spelled out as one predicate;
+# beyond it an exact semi-join with the per-source maxima does the selection.
+MAX_LITERAL_PAIRS = 64
+
+
 def snapshot_filter(pairs: list[tuple[str, int]]) -> Column:
     """A literal predicate selecting the given (source, snapshot_at) pairs.
 
-    The literals fold to constants, so the predicate reaches the scan: on a
-    lake partitioned by source it prunes folders, on plain Parquet it skips
-    row groups by their statistics.
+    The literals fold to constants, so the predicate reaches the scan: the
+    ``snapshot_at IN (...)`` part becomes a Parquet filter that skips row
+    groups by their statistics.
     """
     if not pairs:
         return F.lit(False)
@@ -102,6 +107,19 @@ def snapshot_filter(pairs: list[tuple[str, int]]) -> Column:
     return F.col("snapshot_at").isin(list(ts.values())) & by_pair
 
 
+def select_newest(raw: DataFrame) -> DataFrame:
+    """Rows of each source's newest snapshot, with the choice pushed to the
+    scan. The per-source maxima (one small row per source) are collected; a
+    few of them become one literal predicate, many of them a pushed-down
+    ``snapshot_at IN (...)`` plus an exact left-semi join with the maxima,
+    which adaptive execution broadcasts once measured."""
+    pairs = newest_snapshot_pairs(raw)
+    if len(pairs) <= MAX_LITERAL_PAIRS:
+        return raw.where(snapshot_filter(pairs))
+    times = [F.timestamp_micros(F.lit(us)) for us in sorted({p[1] for p in pairs})]
+    return raw.where(F.col("snapshot_at").isin(times)).join(latest_per_source(raw), ["source", "snapshot_at"], "left_semi")
+
+
 def previous_and_newest(raw: DataFrame) -> DataFrame:
     """Per source: ``newest_snapshot_at`` and ``previous_snapshot_at`` (NULL for
     a source with a single snapshot)."""

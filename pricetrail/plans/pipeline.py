@@ -131,7 +131,7 @@ def _stage(spark: SparkSession, lake: Lake, name: str, fn):
 def newest_raw(raw: DataFrame) -> DataFrame:
     """Each source's newest raw snapshot, selected by a literal predicate that
     reaches the scan (folder pruning on a lake, row-group skipping on files)."""
-    return raw.where(runs.snapshot_filter(runs.newest_snapshot_pairs(raw)))
+    return runs.select_newest(raw)
 
 
 def write_bronze(spark: SparkSession, newest: DataFrame, lake: Lake) -> DataFrame:
@@ -149,10 +149,9 @@ def write_silver(spark: SparkSession, bronze: DataFrame, lake: Lake) -> DataFram
     """Keeps complete bronze rows and writes them as silver snapshots sorted by
     listing id; earlier snapshots stay. Returns the written rows."""
     silver = clean.drop_incomplete(bronze)
-    pairs = [(r["source"], r["us"]) for r in
-             bronze.select("source", F.unix_micros("snapshot_at").alias("us")).distinct().collect()]
+    folders = [tuple(r) for r in L.with_snapshot(bronze).select("source", "snapshot").distinct().collect()]
     L.write_snapshots(silver, lake.silver, sort_key="listing_id")
-    written = L.read_snapshots(spark, lake.silver, BRONZE_SCHEMA).drop("snapshot").where(runs.snapshot_filter(pairs))
+    written = L.read_snapshot_folders(spark, lake.silver, BRONZE_SCHEMA, folders).drop("snapshot")
     counts = (
         bronze.select("source", "snapshot_at").distinct()
         .join(written.groupBy("source", "snapshot_at").agg(F.count(F.lit(1)).alias("row_count")),

@@ -79,7 +79,17 @@ def read_snapshot(spark: SparkSession, root: str, schema: StructType, source: st
         chosen = sorted(newest.items())
     if not chosen:
         raise FileNotFoundError(f"no snapshot under {root} for source={source!r} snapshot={snapshot!r}")
-    paths = [f"{root}/source={src}/snapshot={snap}" for src, snap in chosen]
+    return read_snapshot_folders(spark, root, schema, chosen)
+
+
+def read_snapshot_folders(spark: SparkSession, root: str, schema: StructType,
+                          folders: list[tuple[str, str]]) -> DataFrame:
+    """Reads exactly the given (source, snapshot) folders of a lake; a folder
+    that holds no rows (an empty snapshot writes none) reads as nothing."""
+    paths = [f"{root}/source={src}/snapshot={snap}" for src, snap in folders]
+    paths = [p for p in paths if workspace.exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], _with_partitions(schema))
     return read_snapshots_at(spark, root, schema, paths)
 
 
@@ -91,12 +101,15 @@ def snapshot_time_of(stamp: str) -> dt.datetime | None:
         return None
 
 
-def read_snapshots_at(spark: SparkSession, root: str, schema: StructType, paths: list[str]) -> DataFrame:
-    full = StructType(
+def _with_partitions(schema: StructType) -> StructType:
+    return StructType(
         [f for f in schema.fields if f.name != "source"]
         + [StructField("source", StringType()), StructField("snapshot", StringType())]
     )
-    return spark.read.schema(full).option("basePath", root).parquet(*paths)
+
+
+def read_snapshots_at(spark: SparkSession, root: str, schema: StructType, paths: list[str]) -> DataFrame:
+    return spark.read.schema(_with_partitions(schema)).option("basePath", root).parquet(*paths)
 
 
 def read_snapshots(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

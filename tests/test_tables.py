@@ -143,3 +143,14 @@ def test_bucketed_state_is_not_shuffled_by_a_merge(spark, sf0001):
     assert scan_side and "Bucketed: true" in scan_side[0]
     # one shuffle: the batch's one-row-per-id aggregate, whose partitioning the join reuses
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_newest_selection_with_many_sources_uses_a_semi_join(spark, sf0001, monkeypatch):
+    from pricetrail.operators import runs
+
+    raw = jobs.raw_listings(spark, sf0001)
+    literal = sorted(map(repr, runs.select_newest(raw).collect()))
+    monkeypatch.setattr(runs, "MAX_LITERAL_PAIRS", 0)
+    joined = runs.select_newest(raw)
+    assert "LeftSemi" in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, joined.collect())) == literal
