@@ -76,7 +76,7 @@ def newest_snapshots(raw: DataFrame) -> DataFrame:
     which adaptive execution turns into a broadcast once it has measured the
     aggregate, and keeps as a sort-merge join otherwise.
     """
-    return raw.join(latest_per_source(raw), ["source", "snapshot_at"], "left_semi")
+    return raw.join(latest_per_source(raw), ["source", "snapshot_at"], "left_semi").select(*raw.columns)
 
 
 def newest_snapshot_pairs(raw: DataFrame) -> list[tuple[str, int]]:
@@ -117,7 +117,8 @@ def select_newest(raw: DataFrame) -> DataFrame:
     if len(pairs) <= MAX_LITERAL_PAIRS:
         return raw.where(snapshot_filter(pairs))
     times = [F.timestamp_micros(F.lit(us)) for us in sorted({p[1] for p in pairs})]
-    return raw.where(F.col("snapshot_at").isin(times)).join(latest_per_source(raw), ["source", "snapshot_at"], "left_semi")
+    picked = raw.where(F.col("snapshot_at").isin(times))
+    return picked.join(latest_per_source(raw), ["source", "snapshot_at"], "left_semi").select(*raw.columns)
 
 
 def previous_and_newest(raw: DataFrame) -> DataFrame:
