@@ -33,22 +33,27 @@ def reduce_greatest(df: DataFrame, keys: list[str], order: tuple[str, ...] | lis
     ).select(*df.columns)
 
 
+# Tie-break after the batch order, so that every query picks the same row even
+# when copies that should be identical are not: then title, then price.
+_TIE_BREAK = ("title", "price")
+
+
 def run_batches(silver: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per run, one silver row per listing id: the greatest by
     (observed_at, fingerprint, url, source). Ids compare exactly.
 
     ``columns`` narrows the carried row to what the caller needs (besides the
-    keys and the ordering columns), so the scan reads fewer columns and the
-    shuffle moves narrower rows."""
+    keys, the ordering columns and the tie-break), so the scan reads fewer
+    columns and the shuffle moves narrower rows."""
     if columns is not None:
-        keep = ["snapshot_at", "listing_id", *BATCH_ORDER, *[c for c in columns if c not in BATCH_ORDER]]
+        keep = {"snapshot_at", "listing_id", *BATCH_ORDER, *_TIE_BREAK, *columns}
         silver = silver.select(*[c for c in silver.columns if c in keep])
-    return reduce_greatest(silver, ["snapshot_at", "listing_id"])
+    return reduce_greatest(silver, ["snapshot_at", "listing_id"], (*BATCH_ORDER, *_TIE_BREAK))
 
 
 def merge_batch(silver: DataFrame) -> DataFrame:
     """One row per listing id over all given silver rows, whatever their run."""
-    return reduce_greatest(silver, ["listing_id"])
+    return reduce_greatest(silver, ["listing_id"], (*BATCH_ORDER, *_TIE_BREAK))
 
 
 def source_snapshots(raw: DataFrame) -> DataFrame:
