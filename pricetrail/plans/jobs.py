@@ -372,8 +372,14 @@ def list_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.list_snapshots(read_input(spark, data_dir, "storage_objects"))
 
 
-def latest_snapshot_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return objects.latest_snapshot(list_snapshots(spark, data_dir))
+def latest_snapshot_per_source(spark: SparkSession, data_dir: str, layer: str | None = None,
+                               sources: list[str] | None = None) -> DataFrame:
+    """Newest valid snapshot per (layer, source). With ``layer`` and
+    ``sources``, only those, and an error when one of them has none."""
+    latest = objects.latest_snapshot(list_snapshots(spark, data_dir))
+    if layer is not None and sources is not None:
+        return objects.require_sources(latest, layer, sources)
+    return latest
 
 
 def list_stored_sources(spark: SparkSession, data_dir: str) -> DataFrame:

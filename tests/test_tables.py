@@ -124,6 +124,9 @@ def test_missing_source_snapshot_is_an_error(spark, sf0001):
     assert objects.require_sources(latest, "raw", [some]).count() == 1
     with pytest.raises(LookupError):
         objects.require_sources(latest, "raw", [some, "no-such-source"])
+    assert jobs.latest_snapshot_per_source(spark, sf0001, "raw", [some]).count() == 1
+    with pytest.raises(LookupError):
+        jobs.latest_snapshot_per_source(spark, sf0001, "raw", ["no-such-source"])
 
 
 def test_bucketed_state_is_not_shuffled_by_a_merge(spark, sf0001):
