@@ -34,14 +34,17 @@ from pricetrail.sources.tables import read_input
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows of every run, in canonical column order."""
     return read_input(spark, data_dir, "raw_listings").select(*RAW_COLUMNS)
 
 
 def listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing state to start from."""
     return read_input(spark, data_dir, "listing_state").select(*STATE_COLUMNS)
 
 
 def listing_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id registry to start from."""
     return read_input(spark, data_dir, "listing_registry").select("listing_id", "url")
 
 
@@ -162,6 +165,7 @@ def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry links that the next registry merge would replace."""
     return merge.link_changes(listing_registry(spark, data_dir), listing_state(spark, data_dir))
 
 
@@ -180,6 +184,7 @@ def price_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each listing's latest price rose, fell or held since the previous run, or is new."""
     return report.price_trends(listing_state(spark, data_dir))
 
 
@@ -231,6 +236,7 @@ def state_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
 
 
 def report_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new-or-repriced report on the state left by merging every stored run in order."""
     return report.price_updates(replay_all_runs(spark, data_dir))
 
 
@@ -261,6 +267,7 @@ def fresh_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand, the ten steepest price cuts in the report after replaying every run."""
     return report.top_price_drops(_report_rows_after_replay(spark, data_dir))
 
 
@@ -268,26 +275,32 @@ def top_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing and run, the price and the price at the listing's previous appearance."""
     return history.price_history(run_batches(spark, data_dir, ["price"]))
 
 
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change between consecutive appearances, with its size and direction."""
     return history.price_change_events(price_history(spark, data_dir))
 
 
 def listing_presence_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: first and last run seen, runs seen, price range, and whether it is in the latest run."""
     return history.presence_spans(price_history(spark, data_dir), _last_run(spark, data_dir))
 
 
 def delisted_since_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, listings of its previous snapshot missing from its newest one."""
     return history.delisted_since_last_run(raw_listings(spark, data_dir), silver_rows(spark, data_dir))
 
 
 def new_since_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, listings of its newest snapshot missing from its previous one."""
     return history.new_since_last_run(raw_listings(spark, data_dir), silver_rows(spark, data_dir))
 
 
 def snapshot_diff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, listings added, removed, repriced and unchanged between its last two snapshots."""
     return history.snapshot_diff_counts(raw_listings(spark, data_dir), silver_rows(spark, data_dir))
 
 
@@ -303,18 +316,22 @@ def price_drop_alerts(spark: SparkSession, data_dir: str, min_drop_pct: float =
 
 
 def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, rows new, up, down or unchanged against the previous price (or the starting state's)."""
     return history.daily_change_counts(price_history(spark, data_dir), listing_state(spark, data_dir))
 
 
 def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, the runs it missed while others ran, and how many of its runs came later."""
     return history.missed_runs(raw_listings(spark, data_dir))
 
 
 def duplicate_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings with several silver rows in one run, and whether the copies disagree."""
     return history.duplicate_listing_rows(silver_rows(spark, data_dir))
 
 
 def hyphen_variant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing numbers that occur both with and without the hyphen."""
     return history.hyphen_variant_ids(raw_listings(spark, data_dir))
 
 
@@ -330,18 +347,22 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_model_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, brand and model: listings and lowest, highest and mean price."""
     return stats.brand_model_price_stats(run_batches(spark, data_dir, ["brand", "model", "price"]))
 
 
 def approx_price_quantiles_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile price per brand and model over silver."""
     return stats.approx_price_quantiles(silver_rows(spark, data_dir))
 
 
 def approx_distinct_listings_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct listings per run and source (exact for small groups)."""
     return stats.approx_distinct_listings(silver_rows(spark, data_dir))
 
 
 def shipping_mix_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and source, silver rows with free and with paid shipping."""
     return stats.shipping_mix(silver_rows(spark, data_dir))
 
 
@@ -369,6 +390,7 @@ def rededupe_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid dated snapshot folders found in the lake's object listing, with object counts and bytes."""
     return objects.list_snapshots(read_input(spark, data_dir, "storage_objects"))
 
 
@@ -383,6 +405,7 @@ def latest_snapshot_per_source(spark: SparkSession, data_dir: str, layer: str |
 
 
 def list_stored_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources with at least one valid snapshot, per layer."""
     return objects.list_sources(list_snapshots(spark, data_dir))
 
 
@@ -391,34 +414,42 @@ def list_stored_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched pages."""
     return read_input(spark, data_dir, "fetched_pages")
 
 
 def pages_with_listing_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched pages whose URL carries a listing id, with the id."""
     return extract.pages_with_listing_id(fetched_pages(spark, data_dir)).select("page_id", "url", "listing_id")
 
 
 def stamp_page_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetched page's URL and fetch time as whole epoch seconds text."""
     return extract.stamp_provenance(fetched_pages(spark, data_dir)).select("page_id", "url", "observed_at")
 
 
 def page_headings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned heading texts of every fetched page, and the first as title."""
     return extract.page_headings(fetched_pages(spark, data_dir))
 
 
 def page_price_shipping_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price text, shipping banner and condition of every fetched page."""
     return extract.page_price_shipping_condition(fetched_pages(spark, data_dir))
 
 
 def page_spec_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage, brand, line, model and RAM from the specification blocks of every page."""
     return extract.page_spec_fields(fetched_pages(spark, data_dir))
 
 
 def extract_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All nine listing fields of each product page, with its id and fetch time."""
     return extract.listing_fields(fetched_pages(spark, data_dir))
 
 
 def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and source: pages, and how many yield an id, a title and a price."""
     return extract.extraction_health(fetched_pages(spark, data_dir))
 
 
@@ -439,23 +470,28 @@ def pages_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_search_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start URL of every configured search."""
     return links.seed_urls(read_input(spark, data_dir, "search_settings"))
 
 
 def extract_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct absolute link targets of every fetched page."""
     return links.page_links(fetched_pages(spark, data_dir))
 
 
 def classify_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page links sorted into result pages to follow and product pages to parse."""
     return links.classify_links(extract_page_links(spark, data_dir))
 
 
 def crawl_next_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One crawl hop: classified links of followed pages that no fetched page covers."""
     pages = fetched_pages(spark, data_dir)
     return links.next_frontier(pages, links.classify_links(links.page_links(pages)))
 
 
 def crawl_frontier_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything a crawl from the seed URLs reaches through the fetched pages, with hop counts."""
     workspace.checkpoint_root(spark)
     pages = fetched_pages(spark, data_dir).select("page_id", "url", "html")
     classified = links.classify_links(links.page_links(pages))
