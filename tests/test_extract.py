@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pricetrail.functions.html import extract_page
 from pricetrail.operators import extract, links
 
@@ -107,3 +110,45 @@ def test_links_and_frontier(spark):
         "https://s.example/_Desde_51?a=1&b=2": (1, "page", True),
         "https://s.example/MLA-1001-acme": (1, "product", False),
     }
+
+
+def render(values: dict) -> str:
+    """A product page rendered from field values (made up for the test); a
+    None value leaves its block out."""
+    import html as h
+
+    e = {k: (h.escape(v) if v is not None else None) for k, v in values.items()}
+    parts = ["<!DOCTYPE html><html><body>"]
+    if e["title"] is not None:
+        parts.append(f"<h1>{e['title']}<small>promo</small></h1>")
+    if e["condition"] is not None:
+        parts.append(f'<span class="ui-pdp-subtitle">{e["condition"]} | +5 vendidos</span>')
+    parts.append('<s><span class="andes-money-amount__fraction">9.999.999</span></s>')
+    if e["price"] is not None:
+        parts.append(f'<div class="ui-pdp-price__second-line"><span class="andes-money-amount__fraction">{e["price"]}</span></div>')
+    if e["shipping"] is not None:
+        parts.append(f'<p><span class="ui-pdp-color--GREEN ui-pdp-family--SEMIBOLD">{e["shipping"]}</span><br>')
+    if e["storage"] is not None:
+        parts.append('<div class="ui-vpp-highlighted-specs__key-value"><span>Memoria interna: </span>'
+                     f'<span class="ui-pdp-color--BLACK ui-pdp-size--XSMALL ui-pdp-family--SEMIBOLD">{e["storage"]}</span></div>')
+    parts.append("<table>")
+    for field, label in (("brand", "Marca"), ("product_line", "Línea"), ("model", "Modelo"), ("ram", "Memoria RAM")):
+        if e[field] is not None:
+            parts.append(f"<tr><th><div>{label}</div></th><td><span>{e[field]}</span></td></tr>")
+    parts.append("</table></body></html>")
+    return "\n".join(parts)
+
+
+text = st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), min_size=1, max_size=30)
+maybe = st.one_of(st.none(), text)
+
+
+@settings(max_examples=200, deadline=None)
+@given(title=maybe, price=maybe, shipping=maybe, condition=maybe, storage=maybe, brand=maybe,
+       product_line=maybe, model=maybe, ram=maybe)
+def test_rendered_pages_give_back_their_values(**values):
+    got = extract_page(render(values), URL)
+    for field in ("price", "shipping", "storage", "brand", "product_line", "model", "ram"):
+        assert got[field] == ([] if values[field] is None else [values[field]]), field
+    assert got["title"] == ([] if values["title"] is None else [values["title"]])
+    assert got["condition"] == ([] if values["condition"] is None else [values["condition"] + " | +5 vendidos"])
