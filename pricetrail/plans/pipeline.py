@@ -107,6 +107,16 @@ def layer_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def zero_filled(counts: DataFrame, universe: DataFrame | None) -> DataFrame:
+    """Per-(source, snapshot_at) counts with a 0 for every pair of
+    ``universe`` that has none, so a source with no rows still shows."""
+    if universe is None:
+        return counts
+    return universe.select("source", "snapshot_at").distinct().join(counts, ["source", "snapshot_at"], "left").fillna(
+        0, ["row_count"]
+    )
+
+
 def _error_row(spark: SparkSession, stage: str, err: Exception) -> DataFrame:
     return spark.createDataFrame(
         [(None, stage, None, "ERROR", None, f"{type(err).__name__}: {str(err)[:500]}")], AUDIT_SCHEMA
@@ -152,20 +162,17 @@ def write_silver(spark: SparkSession, bronze: DataFrame, lake: Lake) -> DataFram
     folders = [tuple(r) for r in L.with_snapshot(bronze).select("source", "snapshot").distinct().collect()]
     L.write_snapshots(silver, lake.silver, sort_key="listing_id")
     written = L.read_snapshot_folders(spark, lake.silver, BRONZE_SCHEMA, folders).drop("snapshot")
-    counts = (
-        bronze.select("source", "snapshot_at").distinct()
-        .join(written.groupBy("source", "snapshot_at").agg(F.count(F.lit(1)).alias("row_count")),
-              ["source", "snapshot_at"], "left")
-        .fillna(0, ["row_count"])
-    )
-    append_audit(audit_rows(counts, "silver"), lake.audit)
+    counts = written.groupBy("source", "snapshot_at").agg(F.count(F.lit(1)).alias("row_count"))
+    append_audit(audit_rows(zero_filled(counts, bronze), "silver"), lake.audit)
     return written
 
 
 def merge_state(spark: SparkSession, silver: DataFrame, start_state: DataFrame, lake: Lake,
-                only_newer: bool = True) -> DataFrame:
+                only_newer: bool = True, universe: DataFrame | None = None) -> DataFrame:
     """Upserts the silver rows into the state table (created from
-    ``start_state`` if it does not exist) as a new version; returns it."""
+    ``start_state`` if it does not exist) as a new version; returns it. Rows
+    merged per source are audited, zero for the (source, snapshot_at) pairs of
+    ``universe`` that had none."""
     table = lake.listings(spark)
     if table.current_version() is None:
         table.write(merge.enforce_not_null(start_state.select(*STATE_COLUMNS), STATE_REQUIRED, "listings"))
@@ -173,36 +180,53 @@ def merge_state(spark: SparkSession, silver: DataFrame, start_state: DataFrame,
     merged = merge.upsert_with_previous(table.read(), batch, only_newer=only_newer)
     table.write(merge.enforce_not_null(merged, STATE_REQUIRED, "listings"))
     counts = batch.groupBy("source", "snapshot_at").agg(F.count(F.lit(1)).alias("row_count"))
-    append_audit(audit_rows(counts, "listings"), lake.audit)
+    append_audit(audit_rows(zero_filled(counts, universe), "listings"), lake.audit)
     return table.read()
 
 
-def merge_registry(spark: SparkSession, state: DataFrame, start_registry: DataFrame, lake: Lake) -> DataFrame:
+def merge_registry(spark: SparkSession, state: DataFrame, start_registry: DataFrame, lake: Lake,
+                   audit_counts: DataFrame | None = None) -> DataFrame:
+    """Upserts the state into the id registry (created from ``start_registry``
+    if it does not exist) as a new version; returns it. ``audit_counts``
+    (per source and run) are recorded for the stage when given."""
     table = lake.listing_ids(spark)
     if table.current_version() is None:
         table.write(merge.enforce_not_null(start_registry.select("listing_id", "url"), REGISTRY_REQUIRED, "listing_ids"))
     new = merge.upsert_ids(table.read(), state)
     table.write(merge.enforce_not_null(new, REGISTRY_REQUIRED, "listing_ids"))
+    if audit_counts is not None:
+        append_audit(audit_rows(audit_counts, "listing_ids"), lake.audit)
     return table.read()
 
 
-def replace_report(spark: SparkSession, state: DataFrame, lake: Lake) -> DataFrame:
+def replace_report(spark: SparkSession, state: DataFrame, lake: Lake, batch: DataFrame | None = None,
+                   universe: DataFrame | None = None) -> DataFrame:
     """Writes the report as a fresh version (rows and schema replaced) and
-    returns it in status, listing_id order."""
+    returns it in status, listing_id order. With the run's ``batch``, records
+    per source how many of its listings the report holds."""
     table = lake.price_updates(spark)
     table.write(report.report_rows(state))
-    return table.read().orderBy("status", "listing_id")
+    written = table.read()
+    if batch is not None:
+        hits = batch.select("listing_id", "source", "snapshot_at").join(written.select("listing_id"), "listing_id", "left_semi")
+        counts = hits.groupBy("source", "snapshot_at").agg(F.count(F.lit(1)).alias("row_count"))
+        append_audit(audit_rows(zero_filled(counts, universe if universe is not None else batch), "price_updates"), lake.audit)
+    return written.orderBy("status", "listing_id")
 
 
 def daily_run(spark: SparkSession, raw: DataFrame, start_state: DataFrame, start_registry: DataFrame,
               lake: Lake) -> DataFrame:
-    """Newest raw snapshots through bronze, silver, state, registry and report."""
+    """Newest raw snapshots through bronze, silver, state, registry and report;
+    every stage appends audit rows per source."""
     newest = newest_raw(raw)
     bronze = _stage(spark, lake, "bronze", lambda: write_bronze(spark, newest, lake))
+    universe = bronze.select("source", "snapshot_at").distinct()
     silver = _stage(spark, lake, "silver", lambda: write_silver(spark, bronze, lake))
-    state = _stage(spark, lake, "listings", lambda: merge_state(spark, silver, start_state, lake))
-    _stage(spark, lake, "listing_ids", lambda: merge_registry(spark, state, start_registry, lake))
-    return _stage(spark, lake, "price_updates", lambda: replace_report(spark, state, lake))
+    state = _stage(spark, lake, "listings", lambda: merge_state(spark, silver, start_state, lake, universe=universe))
+    batch = runs.merge_batch(silver)
+    counts = zero_filled(batch.groupBy("source", "snapshot_at").agg(F.count(F.lit(1)).alias("row_count")), universe)
+    _stage(spark, lake, "listing_ids", lambda: merge_registry(spark, state, start_registry, lake, counts))
+    return _stage(spark, lake, "price_updates", lambda: replace_report(spark, state, lake, batch, universe))
 
 
 def register_views(spark: SparkSession, lake: Lake) -> list[str]:

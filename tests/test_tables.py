@@ -71,6 +71,17 @@ def test_retention_and_compaction_keep_rows(spark, sf0001):
     assert files <= folders
 
 
+def test_daily_run_audits_every_stage_and_source(spark, sf0001):
+    lake = P.Lake(fresh(spark))
+    P.daily_run(spark, jobs.raw_listings(spark, sf0001), jobs.listing_state(spark, sf0001),
+                jobs.listing_registry(spark, sf0001), lake).collect()
+    audit = P.read_audit(spark, lake.audit).collect()
+    sources = {r.source for r in jobs.raw_listings(spark, sf0001).select("source").distinct().collect()}
+    for stage in ("bronze", "silver", "listings", "listing_ids", "price_updates"):
+        assert {r.source for r in audit if r.stage == stage} == sources, stage
+    assert all(r.level == "INFO" for r in audit)
+
+
 def test_failing_stage_stops_the_run(spark, sf0001):
     lake = P.Lake(fresh(spark))
     raw = jobs.raw_listings(spark, sf0001)
