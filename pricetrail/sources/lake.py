@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pricetrail.functions.text import snapshot_name
+from pricetrail.functions.text import snapshot_name, snapshot_time
 from pricetrail.schemas import RAW_SCHEMA
 from pricetrail.sources import workspace
 
@@ -161,6 +161,15 @@ def snapshot_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     return out
 
 
+def snapshots_in(spark: SparkSession, root: str) -> DataFrame:
+    """Valid snapshot folders of a live lake as (source, snapshot, snapshot_at),
+    from the folder listing alone; folders whose stamp is not a valid
+    ``yyyy-MM-dd_HH-mm-ss`` are skipped."""
+    pairs = snapshot_folders(spark, root)
+    df = spark.createDataFrame(pairs, "source string, snapshot string")
+    return df.withColumn("snapshot_at", snapshot_time("snapshot")).where(F.col("snapshot_at").isNotNull())
+
+
 def drop_snapshot_folders(spark: SparkSession, root: str, pairs: list[tuple[str, str]], owner_root: str) -> None:
     """Removes (source, snapshot) folders from a lake this run created."""
     for source, snap in pairs:

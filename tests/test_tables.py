@@ -49,6 +49,7 @@ def test_snapshot_writes_replace_only_their_folders(spark):
     assert sorted(tuple(r) for r in got) == [
         ("acme", "2024-05-01_06-00-00", 3), ("acme", "2024-05-02_06-00-00", 2), ("zeta", "2024-05-02_06-00-00", 1),
     ]
+    assert L.snapshots_in(spark, root).count() == 3
     assert sorted(L.snapshot_folders(spark, root)) == [
         ("acme", "2024-05-01_06-00-00"), ("acme", "2024-05-02_06-00-00"), ("zeta", "2024-05-02_06-00-00"),
     ]
