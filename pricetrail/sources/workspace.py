@@ -17,9 +17,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory; set to a fresh local folder only for
     a local-mode session that has none."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # named in the session's settings but not yet applied to the context
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name shared storage for jobs that write tables")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="pricetrail-"))
