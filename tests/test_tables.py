@@ -169,3 +169,16 @@ def test_newest_selection_with_many_sources_uses_a_semi_join(spark, sf0001, monk
     joined = runs.select_newest(raw)
     assert "LeftSemi" in joined._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(repr, joined.collect())) == literal
+
+
+def test_skew_safe_plans(spark, sf0001):
+    """A listing or brand holding a large share of rows is reduced before any
+    shuffle: one-row-per-key reductions aggregate partially, and top-k per
+    brand limits each input partition first."""
+    batches = jobs.run_batches(spark, sf0001)
+    plan = batches._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max(struct(" in plan
+    drops = jobs.top_price_drops(spark, sf0001)
+    plan = drops._jdf.queryExecution().executedPlan().toString()
+    partial = plan.find("WindowGroupLimit") != -1 and "Partial" in plan
+    assert partial and plan.index("Partial") > plan.index("Exchange hashpartitioning(brand")
