@@ -189,3 +189,18 @@ def price_drop_alerts(events: DataFrame, last_run, min_drop_pct: float = 10.0) -
     return events.where(
         (F.col("snapshot_at") == last_run) & (F.col("direction") == "down") & (F.col("change_pct") <= -min_drop_pct)
     ).select("listing_id", "snapshot_at", "previous_snapshot_at", "previous_price", "price", "change_pct")
+
+
+def source_overlap(raw: DataFrame) -> DataFrame:
+    """Per run: distinct listings found, how many were found under more than
+    one searched source, and how many raw rows those repeated finds cost.
+    Two aggregations: per (run, listing), then per run; both combine
+    map-side."""
+    per_listing = raw.groupBy("snapshot_at", "listing_id").agg(
+        F.count_distinct("source").alias("_sources"), F.count(F.lit(1)).alias("_rows")
+    )
+    return per_listing.groupBy("snapshot_at").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(F.col("_sources") > 1).alias("multi_source_listings"),
+        F.sum(F.when(F.col("_sources") > 1, F.col("_rows")).otherwise(F.lit(0))).cast("bigint").alias("multi_source_rows"),
+    )

@@ -315,6 +315,12 @@ def price_drop_alerts(spark: SparkSession, data_dir: str, min_drop_pct: float =
     return history.price_drop_alerts(price_change_events(spark, data_dir), _last_run(spark, data_dir), min_drop_pct)
 
 
+def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, listings found under more than one searched source, to size
+    duplicate crawling work."""
+    return history.source_overlap(raw_listings(spark, data_dir))
+
+
 def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, rows new, up, down or unchanged against the previous price (or the starting state's)."""
     return history.daily_change_counts(price_history(spark, data_dir), listing_state(spark, data_dir))

@@ -439,6 +439,15 @@ FROM ({PRICE_CHANGE_EVENTS}) e
 WHERE snapshot_at = {LAST_RUN} AND direction = 'down' AND change_pct <= -10.0
 """
 
+SOURCE_OVERLAP = """
+SELECT snapshot_at, count(*) AS listings,
+       count(*) FILTER (WHERE n_sources > 1) AS multi_source_listings,
+       coalesce(sum(n_rows) FILTER (WHERE n_sources > 1), 0) AS multi_source_rows
+FROM (SELECT snapshot_at, listing_id, count(DISTINCT source) AS n_sources, count(*) AS n_rows
+      FROM raw_listings GROUP BY snapshot_at, listing_id)
+GROUP BY snapshot_at
+"""
+
 # Query name -> reference SQL, for every job whose result SQL can state.
 QUERIES = {
     "raw_to_bronze": RAW_TO_BRONZE,
@@ -488,4 +497,5 @@ QUERIES = {
     "rededupe_raw_history": REDEDUPE_RAW_HISTORY,
     "listing_reappearances": LISTING_REAPPEARANCES,
     "price_drop_alerts": PRICE_DROP_ALERTS,
+    "source_overlap": SOURCE_OVERLAP,
 }
