@@ -1,6 +1,7 @@
-"""Run one job from the command line, e.g. with spark-submit:
+"""Run one job from the command line:
 
-    spark-submit -m pricetrail daily_run /data/tables --out /data/out/report
+    python -m pricetrail daily_run /data/tables --out /data/out/report
+    spark-submit --py-files pricetrail.zip pricetrail/__main__.py daily_run /data/tables
 
 Without ``--out`` the first rows are printed.
 """
