@@ -204,3 +204,17 @@ def source_overlap(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("_sources") > 1).alias("multi_source_listings"),
         F.sum(F.when(F.col("_sources") > 1, F.col("_rows")).otherwise(F.lit(0))).cast("bigint").alias("multi_source_rows"),
     )
+
+
+def price_volatility(history: DataFrame) -> DataFrame:
+    """Per listing over the stored runs: runs seen, how many times the price
+    changed between consecutive appearances, lowest and highest price, and the
+    spread as a percent of the lowest (NULL when the lowest is 0)."""
+    changed = F.col("previous_price").isNotNull() & (F.col("previous_price") != F.col("price"))
+    g = history.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("runs_seen"),
+        F.count_if(changed).alias("price_changes"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    return g.withColumn("spread_pct", change_pct("max_price", "min_price"))

@@ -321,6 +321,12 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.source_overlap(raw_listings(spark, data_dir))
 
 
+def listing_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing, how often its price changed over the stored runs and how
+    wide its price range is, to flag unstable offers."""
+    return history.price_volatility(price_history(spark, data_dir))
+
+
 def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, rows new, up, down or unchanged against the previous price (or the starting state's)."""
     return history.daily_change_counts(price_history(spark, data_dir), listing_state(spark, data_dir))

@@ -448,6 +448,14 @@ FROM (SELECT snapshot_at, listing_id, count(DISTINCT source) AS n_sources, count
 GROUP BY snapshot_at
 """
 
+LISTING_PRICE_VOLATILITY = f"""
+SELECT listing_id, count(*) AS runs_seen,
+       count(*) FILTER (WHERE previous_price IS NOT NULL AND previous_price <> price) AS price_changes,
+       min(price) AS min_price, max(price) AS max_price,
+       {_change_pct('max(price)', 'min(price)')} AS spread_pct
+FROM ({PRICE_HISTORY}) h GROUP BY listing_id
+"""
+
 # Query name -> reference SQL, for every job whose result SQL can state.
 QUERIES = {
     "raw_to_bronze": RAW_TO_BRONZE,
@@ -498,4 +506,5 @@ QUERIES = {
     "listing_reappearances": LISTING_REAPPEARANCES,
     "price_drop_alerts": PRICE_DROP_ALERTS,
     "source_overlap": SOURCE_OVERLAP,
+    "listing_price_volatility": LISTING_PRICE_VOLATILITY,
 }
