@@ -199,10 +199,12 @@ def extract_page(html: str | None, base_url: str | None = None) -> dict | None:
     if html is None:
         return None
     root = parse(html)
-    nodes = list(root.iter())
-    spans = [n for n in nodes if n.tag == "span"]
+    by_tag: dict[str, list[_Node]] = {}
+    for n in root.iter():
+        by_tag.setdefault(n.tag, []).append(n)
+    spans = by_tag.get("span", [])
     out = {
-        "title": _all_texts(n for n in nodes if n.tag == "h1"),
+        "title": _all_texts(by_tag.get("h1", [])),
         "price": _first_text(n for n in spans if n.cls() == PRICE_CLASS and _has_ancestor(n, "div", PRICE_CONTAINER_CLASS)),
         "shipping": _first_text(n for n in spans if n.cls() == SHIPPING_CLASS),
         "condition": _all_texts(n for n in spans if n.cls() == CONDITION_CLASS),
@@ -213,16 +215,18 @@ def extract_page(html: str | None, base_url: str | None = None) -> dict | None:
         if first and STORAGE_LABEL in first[0] and _has_ancestor(n, "div", SPECS_BLOCK_CLASS):
             storage += _all_texts(s for s in _following_siblings(n) if s.tag == "span" and s.cls() == STORAGE_VALUE_CLASS)
     out["storage"] = storage
-    ths = [n for n in nodes if n.tag == "th"]
+    # each th's child-div texts, computed once for all four labels
+    labelled = [(th, {d.string_value() for d in th.elements() if d.tag == "div"}) for th in by_tag.get("th", [])]
     for field, label in SPEC_LABELS.items():
         vals = []
-        for th in ths:
-            if any(d.tag == "div" and d.string_value() == label for d in th.elements()):
+        for th, labels in labelled:
+            if label in labels:
                 for td in _following_siblings(th):
                     if td.tag == "td":
                         vals += _all_texts(s for s in td.elements() if s.tag == "span")
         out[field] = vals
-    out["links"] = resolve_links([n.attrs.get("href") for n in nodes if n.tag in ("a", "area")], base_url)
+    anchors = [n for n in root.iter() if n.tag in ("a", "area")]
+    out["links"] = resolve_links([n.attrs.get("href") for n in anchors], base_url)
     return out
 
 
