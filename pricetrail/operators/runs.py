@@ -96,6 +96,12 @@ def newest_snapshot_pairs(raw: DataFrame) -> list[tuple[str, int]]:
 MAX_LITERAL_PAIRS = 64
 
 
+def pairs_frame(spark, pairs: list[tuple[str, int]]) -> DataFrame:
+    """The collected (source, snapshot_at) pairs as a small DataFrame."""
+    df = spark.createDataFrame(pairs, "source string, us bigint")
+    return df.select("source", F.timestamp_micros("us").alias("snapshot_at"))
+
+
 def snapshot_filter(pairs: list[tuple[str, int]]) -> Column:
     """A literal predicate selecting the given (source, snapshot_at) pairs.
 
@@ -112,13 +118,14 @@ def snapshot_filter(pairs: list[tuple[str, int]]) -> Column:
     return F.col("snapshot_at").isin(list(ts.values())) & by_pair
 
 
-def select_newest(raw: DataFrame) -> DataFrame:
+def select_newest(raw: DataFrame, pairs: list[tuple[str, int]] | None = None) -> DataFrame:
     """Rows of each source's newest snapshot, with the choice pushed to the
     scan. The per-source maxima (one small row per source) are collected; a
     few of them become one literal predicate, many of them a pushed-down
     ``snapshot_at IN (...)`` plus an exact left-semi join with the maxima,
-    which adaptive execution broadcasts once measured."""
-    pairs = newest_snapshot_pairs(raw)
+    which adaptive execution broadcasts once measured. ``pairs`` passes maxima
+    collected already."""
+    pairs = newest_snapshot_pairs(raw) if pairs is None else pairs
     if len(pairs) <= MAX_LITERAL_PAIRS:
         return raw.where(snapshot_filter(pairs))
     times = [F.timestamp_micros(F.lit(us)) for us in sorted({p[1] for p in pairs})]

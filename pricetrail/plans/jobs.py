@@ -78,15 +78,17 @@ def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's newest raw snapshot cleaned and typed into bronze; only
     those sources' bronze data is replaced, and row counts are audited."""
     lake = _lake(spark)
-    return P.write_bronze(spark, P.newest_raw(raw_listings(spark, data_dir)), lake).select(*BRONZE_SCHEMA.fieldNames())
+    newest, pairs = P.newest_raw_and_pairs(raw_listings(spark, data_dir))
+    return P.write_bronze(spark, newest, lake, pairs).select(*BRONZE_SCHEMA.fieldNames())
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete bronze rows of each source's newest snapshot, stored as a
     silver snapshot per source and run, sorted by listing id."""
     lake = _lake(spark)
-    bronze = P.write_bronze(spark, P.newest_raw(raw_listings(spark, data_dir)), lake)
-    return P.write_silver(spark, bronze, lake).select(*BRONZE_SCHEMA.fieldNames())
+    newest, pairs = P.newest_raw_and_pairs(raw_listings(spark, data_dir))
+    bronze = P.write_bronze(spark, newest, lake, pairs)
+    return P.write_silver(spark, bronze, lake, pairs).select(*BRONZE_SCHEMA.fieldNames())
 
 
 def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ versions.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,26 +145,50 @@ def newest_raw(raw: DataFrame) -> DataFrame:
     return runs.select_newest(raw)
 
 
-def write_bronze(spark: SparkSession, newest: DataFrame, lake: Lake) -> DataFrame:
+def newest_raw_and_pairs(raw: DataFrame) -> tuple[DataFrame, list[tuple[str, int]]]:
+    """``newest_raw`` plus the collected (source, snapshot_at micros) pairs it
+    selects, so later stages need not scan the data again to learn them."""
+    pairs = runs.newest_snapshot_pairs(raw)
+    return runs.select_newest(raw, pairs), pairs
+
+
+def _stamp(us: int) -> str:
+    moment = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
+    return moment.strftime("%Y-%m-%d_%H-%M-%S")
+
+
+def write_bronze(spark: SparkSession, newest: DataFrame, lake: Lake,
+                 pairs: list[tuple[str, int]] | None = None) -> DataFrame:
     """Cleans and types the given raw rows, replaces those sources' bronze
-    data only, records row counts; returns the written rows."""
+    data only, records row counts; returns the written rows. ``pairs`` (from
+    ``newest_raw_and_pairs``) saves a pass over the rows to find the sources."""
     L.overwrite_sources(clean.to_bronze(newest), lake.bronze)
-    sources = [r["source"] for r in newest.select("source").distinct().collect()]
+    if pairs is not None:
+        sources = sorted({p[0] for p in pairs})
+    else:
+        sources = [r["source"] for r in newest.select("source").distinct().collect()]
     written = L.read_sources(spark, lake.bronze, BRONZE_SCHEMA).where(F.col("source").isin(sources))
     counts = written.groupBy("source", "snapshot_at").agg(F.count(F.lit(1)).alias("row_count"))
     append_audit(audit_rows(counts, "bronze"), lake.audit)
     return written
 
 
-def write_silver(spark: SparkSession, bronze: DataFrame, lake: Lake) -> DataFrame:
+def write_silver(spark: SparkSession, bronze: DataFrame, lake: Lake,
+                 pairs: list[tuple[str, int]] | None = None) -> DataFrame:
     """Keeps complete bronze rows and writes them as silver snapshots sorted by
-    listing id; earlier snapshots stay. Returns the written rows."""
+    listing id; earlier snapshots stay. Returns the written rows. ``pairs``
+    names the (source, snapshot) folders without another pass over bronze."""
     silver = clean.drop_incomplete(bronze)
-    folders = [tuple(r) for r in L.with_snapshot(bronze).select("source", "snapshot").distinct().collect()]
+    if pairs is not None:
+        folders = sorted({(src, _stamp(us)) for src, us in pairs})
+        universe = runs.pairs_frame(spark, pairs)
+    else:
+        folders = [tuple(r) for r in L.with_snapshot(bronze).select("source", "snapshot").distinct().collect()]
+        universe = bronze
     L.write_snapshots(silver, lake.silver, sort_key="listing_id")
     written = L.read_snapshot_folders(spark, lake.silver, BRONZE_SCHEMA, folders).drop("snapshot")
     counts = written.groupBy("source", "snapshot_at").agg(F.count(F.lit(1)).alias("row_count"))
-    append_audit(audit_rows(zero_filled(counts, bronze), "silver"), lake.audit)
+    append_audit(audit_rows(zero_filled(counts, universe), "silver"), lake.audit)
     return written
 
 
@@ -218,10 +243,10 @@ def daily_run(spark: SparkSession, raw: DataFrame, start_state: DataFrame, start
               lake: Lake) -> DataFrame:
     """Newest raw snapshots through bronze, silver, state, registry and report;
     every stage appends audit rows per source."""
-    newest = newest_raw(raw)
-    bronze = _stage(spark, lake, "bronze", lambda: write_bronze(spark, newest, lake))
-    universe = bronze.select("source", "snapshot_at").distinct()
-    silver = _stage(spark, lake, "silver", lambda: write_silver(spark, bronze, lake))
+    newest, pairs = newest_raw_and_pairs(raw)
+    bronze = _stage(spark, lake, "bronze", lambda: write_bronze(spark, newest, lake, pairs))
+    universe = runs.pairs_frame(spark, pairs)
+    silver = _stage(spark, lake, "silver", lambda: write_silver(spark, bronze, lake, pairs))
     state = _stage(spark, lake, "listings", lambda: merge_state(spark, silver, start_state, lake, universe=universe))
     batch = runs.merge_batch(silver)
     counts = zero_filled(batch.groupBy("source", "snapshot_at").agg(F.count(F.lit(1)).alias("row_count")), universe)

@@ -9,6 +9,7 @@ from tests.compare import assert_same, duck
 
 @pytest.mark.parametrize("name", [
     "write_raw_snapshots", "latest_snapshot_per_source", "list_snapshots", "state_as_of", "retain_recent_snapshots",
+    "bronze_to_silver", "daily_run",
 ])
 def test_same_results_in_another_time_zone(spark, sf001, name):
     before = spark.conf.get("spark.sql.session.timeZone")
