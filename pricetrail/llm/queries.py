@@ -6,10 +6,12 @@ Every function takes the session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.llm import decontaminate, url_filter
+from pricetrail.llm import decontaminate, packing, sharding, url_filter
 from pricetrail.sources.tables import read_input
 
 #: Hosts and paths that the page filter blocks or allows.
@@ -21,6 +23,11 @@ URL_RULES = [
 ]
 
 
+def tokenizer(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document stands in the benchmark, and in which items."""
     found = decontaminate.find_contamination(read_input(spark, sf_dir, "documents"), read_input(spark, sf_dir, "benchmark"))
@@ -28,6 +35,18 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
 
 
+def packed_documents(spark: SparkSession, sf_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """The place of every document's pieces in training sequences of 1024 tokens."""
+    packed = packing.pack(read_input(spark, sf_dir, "documents"), ranks_file or tokenizer("byte_bpe_50k.tiktoken"))
+    return packed.drop("ids")
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard of every document, for 40 shards of near equal bytes."""
+    placed = sharding.shard_documents(read_input(spark, sf_dir, "documents"), shards=40)
+    return placed.withColumn("law", F.lit("bytes")).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
 def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's url may be used, and the rule that says so."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
