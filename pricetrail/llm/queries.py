@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.llm import decontaminate, packing, sharding, url_filter
+from pricetrail.llm import decontaminate, language, near_duplicates, packing, quality, sharding, url_filter
 from pricetrail.sources.tables import read_input
 
 #: Hosts and paths that the page filter blocks or allows.
@@ -41,6 +41,24 @@ def packed_documents(spark: SparkSession, sf_dir: str, ranks_file: str | None =
     return packed.drop("ids")
 
 
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by 4-word shingles."""
+    return near_duplicates.group_near_duplicates(read_input(spark, sf_dir, "documents"), words=4).drop("text_key")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learnt from the documents not held out."""
+    docs = read_input(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    return language.identify_language(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document, learnt from the labels of documents not held out."""
+    docs = read_input(spark, sf_dir, "documents").select("doc_id", "text", "n_chars")
+    scored = quality.judge_quality(docs, read_input(spark, sf_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard of every document, for 40 shards of near equal bytes."""
     placed = sharding.shard_documents(read_input(spark, sf_dir, "documents"), shards=40)
