@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm import arrow_text
-from pricetrail.llm.tables import stored, text_key
+from pricetrail.llm.tables import select_rows, stored, text_key
 
 #: Places of the circulant table.
 UNIVERSE = 1 << 20
@@ -155,8 +155,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, ba
     buckets = stored(spread.join(shared, "bucket", "left_semi").withColumn("label", F.col("set_id")), "buckets")
 
     samples = classes.join(buckets.select("set_id").distinct(), "set_id", "left_semi").select("sample.*")
-    texts = docs.select("doc_id", "text", text_key().alias("key"))
-    texts = texts.join(samples, texts["doc_id"].eqNullSafe(samples["doc_id"]) & (F.col("key") == F.col("text_key")), "left_semi")
+    texts = select_rows(docs.select("doc_id", "text"), samples)
     sets = stored(_full_sets(texts, words).dropDuplicates(["set_id"]), "sets")
 
     labels, leaders = None, 1

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.llm import decontaminate, language, near_duplicates, packing, quality, sharding, url_filter
+from pricetrail.llm import decontaminate, language, near_duplicates, neighbours, packing, quality, sharding, url_filter, warc
 from pricetrail.sources.tables import read_input
 
 #: Hosts and paths that the page filter blocks or allows.
@@ -70,3 +70,15 @@ def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     pages = read_input(spark, sf_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def neighbours_of_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = read_input(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's record, written to web archives and read back from them."""
+    return warc.archive_pages(read_input(spark, sf_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -22,11 +22,13 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.col(text))
 
 
-def semi_join(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows of `docs` whose doc_id and text are among `chosen` (doc_id, text_key);
-    a missing id equals a missing id. `how` may be left_anti."""
-    wanted = chosen.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(wanted, docs["doc_id"].eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), how)
+def select_rows(docs: DataFrame, chosen: DataFrame, how: str = "left_semi", once: bool = False) -> DataFrame:
+    """Rows of `docs` whose doc_id and text are among `chosen` (doc_id, text_key),
+    or not among them with `how` left_anti; a missing id equals a missing id. With
+    `once`, rows with the same id and text are returned once."""
+    named = lambda df, key: df.withColumn("_id", F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))).withColumn("_key", key)
+    rows = named(docs, text_key()).join(named(chosen, F.col("text_key")).select("_id", "_key"), ["_id", "_key"], how)
+    return (rows.dropDuplicates(["_id", "_key"]) if once else rows).select(*docs.columns)
 
 
 def with_place(df: DataFrame) -> DataFrame:
