@@ -7,11 +7,13 @@ all coordinates are one contiguous slice, and a document's signature is the
 minimum over its slices. Signatures are cut into bands. Documents that agree in a
 band are candidates, and every link is confirmed on the full sets.
 
-Equal sets are one class from the start, so copies cost nothing later. In each
-band's bucket all classes are compared with one leader rather than with each
-other. Buckets whose classes are not yet connected go on with new leaders until
-every pair across components was compared, so no link between components is lost
-and a group of any size takes as many rows as it has members.
+Equal sets are one class from the start, so copies cost nothing later. First, the
+classes in a band's bucket are compared with a leader rather than with each other,
+which connects most groups, of any size, with as many pairs as they have members.
+Buckets that still hold several components are then searched in blocks by signature.
+That yields groups of classes that may be similar, which are searched on the full
+sets. A block returns what it connects rather than its pairs. So no link between
+components is lost.
 """
 
 from __future__ import annotations
@@ -65,12 +67,15 @@ def _set_id(shingles: np.ndarray) -> bytes:
 
 
 def _signed(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """doc_id, text_key, n_shingles, set_id and band hashes of every document."""
+    """doc_id, text_key, n_shingles, set_id, band hashes and sketch (the lowest
+    byte of each signature coordinate) of every document."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, keys = [], [], []
+            sizes, ids, keys, sketches = [], [], [], []
             for shingles in _sets(batch["text"], words):
-                parts = signature(shingles, bands * rows).reshape(bands, rows).astype(np.uint64)
+                least = signature(shingles, bands * rows)
+                sketches.append(least.astype(np.uint8).tobytes())
+                parts = least.reshape(bands, rows).astype(np.uint64)
                 key = np.arange(bands, dtype=np.uint64)
                 for i in range(rows):
                     key = arrow_text.mixed(key * np.uint64(31) + parts[:, i])
@@ -81,10 +86,11 @@ def _signed(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
             ends = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * bands)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
-                 pa.ListArray.from_arrays(ends, flat)], names=["doc_id", "text_key", "n_shingles", "set_id", "bands"])
+                 pa.ListArray.from_arrays(ends, flat), pa.array(sketches, pa.binary())],
+                names=["doc_id", "text_key", "n_shingles", "set_id", "bands", "sketch"])
 
     rows_in = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
-    return rows_in.mapInArrow(sign, "doc_id long, text_key long, n_shingles long, set_id binary, bands array<long>")
+    return rows_in.mapInArrow(sign, "doc_id long, text_key long, n_shingles long, set_id binary, bands array<long>, sketch binary")
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -147,37 +153,27 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, ba
     overlooked about three times in a million.
     """
     signed = stored(_signed(docs, words, bands, rows), "signed")
-    classes = signed.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("sample"), F.first("bands").alias("bands"))
-    classes = stored(classes, "classes")
-    spread = classes.select("set_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    buckets = stored(spread.join(shared, "bucket", "left_semi").withColumn("label", F.col("set_id")), "buckets")
-
-    samples = classes.join(buckets.select("set_id").distinct(), "set_id", "left_semi").select("sample.*")
-    texts = select_rows(docs.select("doc_id", "text"), samples)
-    sets = stored(_full_sets(texts, words).dropDuplicates(["set_id"]), "sets")
-
-    labels, leaders = None, 1
-    while not buckets.isEmpty():
-        heads = _leaders(buckets, leaders)
-        pairs = buckets.join(heads, "bucket").where("label != head_label and set_id != head").where(
-            F.least("n_shingles", "head_shingles") * 100 >= F.greatest("n_shingles", "head_shingles") * percent)
-        pairs = pairs.select(F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b")).distinct()
-        links = stored(_confirmed(pairs, sets, percent), "links")
-        rest = buckets.join(heads.select("bucket", F.col("head").alias("set_id")), ["bucket", "set_id"], "left_anti")
-        if not links.isEmpty():
-            links = links if labels is None else _relabel(_relabel(links, labels, "a"), labels, "b")
-            merged = components(links)
-            labels = stored(merged if labels is None else _relabel(labels, merged, "label").unionByName(
-                merged.join(labels, "node", "left_anti")), "labels")
-            rest = _relabel(rest, merged, "label")
-        open_ = rest.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("bucket")
-        buckets, leaders = stored(rest.join(open_, "bucket", "left_semi"), "buckets"), 8
+    classes = stored(signed.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("sample"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
+    buckets = classes.select("set_id", F.explode("bands").alias("bucket"))
+    pairs = stored(_with_leaders(buckets), "pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()  # every class that shares a bucket
+    texts = select_rows(docs.select("doc_id", "text"), classes.join(paired, "set_id", "left_semi").select("sample.*"), once=True)
+    sets = stored(_full_sets(texts, words), "sets")
+    labels = components(_confirmed(pairs, sets, percent))
+
+    buckets = _relabel(buckets.withColumn("label", F.col("set_id")), labels, "label")
+    several = buckets.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("bucket")
+    sketches = classes.select("set_id", "sketch", F.array().cast("array<bigint>").alias("shingles"))
+    mixed = stored(buckets.join(several, "bucket").join(sketches, "set_id"), "buckets")
+    groups = components(_across_components(mixed, percent, exact=False))
+    likely = _relabel(groups.select(F.xxhash64("label").alias("bucket"), F.col("node").alias("set_id")).withColumn(
+        "label", F.col("set_id")), labels, "label").join(sketches.drop("shingles"), "set_id").join(sets, "set_id")
+    merged = components(_across_components(stored(likely, "buckets"), percent, exact=True))
+    labels = _relabel(labels, merged, "label").unionByName(merged.join(labels, "node", "left_anti"))
 
     named = signed.select("doc_id", "text_key", "n_shingles", "set_id").withColumn("label", F.col("set_id"))
-    if labels is not None:
-        named = _relabel(named, labels, "label")
+    named = _relabel(named, labels, "label")
     ids = named.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     ids = ids.withColumnRenamed("label", "_label")
     named = named.join(ids, (F.col("label") == F.col("_label")) & (F.col("n_shingles") > 0), "left")
@@ -186,15 +182,66 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, ba
                         F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def _leaders(buckets: DataFrame, n: int) -> DataFrame:
-    """The first n classes of each bucket, those of its rarest labels first."""
-    if n == 1:
-        heads = buckets.groupBy("bucket").agg(F.min(F.struct("set_id", "label", "n_shingles")).alias("h"))
-        return heads.select("bucket", F.col("h.set_id").alias("head"), F.col("h.label").alias("head_label"), F.col("h.n_shingles").alias("head_shingles"))
-    sizes = buckets.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"))
-    order = Window.partitionBy("bucket").orderBy("size", "set_id")
-    ranked = buckets.join(sizes, ["bucket", "label"]).withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= n)
-    return ranked.select("bucket", F.col("set_id").alias("head"), F.col("label").alias("head_label"), F.col("n_shingles").alias("head_shingles"))
+def _with_leaders(buckets: DataFrame, salts: int = 64) -> DataFrame:
+    """Pairs (a, b) of each class with the first one of its bucket. A bucket is
+    split by hash: classes meet the first of their split, and those the first of all."""
+    split = F.pmod(F.xxhash64("set_id"), F.lit(salts))
+    near = buckets.withColumn("leader", F.min("set_id").over(Window.partitionBy("bucket", split)))
+    heads = near.where("set_id = leader").withColumn("leader", F.min("set_id").over(Window.partitionBy("bucket")))
+    return near.unionByName(heads).where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common * 100 >= (len(a) + len(b) - common) * percent
+
+
+def _across_components(buckets: DataFrame, percent: int, exact: bool, block: int = 1024) -> DataFrame:
+    """Looks for similar classes with different labels in each bucket.
+
+    Returns (a, b): with `exact`, labels that a pair of similar full sets connects;
+    else classes whose sketches agree almost as much as those of similar sets would,
+    within five standard deviations. What is connected already is not returned again,
+    so a block returns fewer rows than it has.
+
+    Classes of a bucket's most common label are not compared with each other, so all
+    others ask and everyone answers. Answers come in blocks of a bounded size.
+    """
+    counts = buckets.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.groupBy("bucket").agg(F.max(F.struct("n", "label"))["label"].alias("common"), F.ceil(F.sum("n") / block).alias("blocks"))
+    rows = buckets.join(common, "bucket")
+    data = ["set_id", "label", "sketch", "shingles"]
+    answers = rows.select("bucket", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"), *data)
+    asking = rows.where("label != common").select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), *data)
+    asking = asking.toDF(*asking.columns)  # columns of its own, as both sides come from one table
+    share = percent / 100
+
+    def compare(asking: pa.Table, answers: pa.Table) -> pa.Table:
+        found, parent = [], {}
+
+        def root(x: bytes) -> bytes:
+            while x in parent:
+                x = parent[x]
+            return x
+
+        if asking.num_rows and answers.num_rows:
+            ids, labels = (np.array(answers[c].to_pylist(), object) for c in ("set_id", "label"))
+            sketches = np.stack([np.frombuffer(x, np.uint8) for x in answers["sketch"].to_pylist()])
+            least = (share - 5 * np.sqrt(share * (1 - share) / sketches.shape[1])) * sketches.shape[1]
+            sets = [x.values.to_numpy() for x in answers["shingles"]]
+            for set_id, label, sketch, own in zip(*(asking[c] for c in ("set_id", "label", "sketch", "shingles"))):
+                label, own = label.as_py(), own.values.to_numpy()
+                agree = (sketches == np.frombuffer(sketch.as_py(), np.uint8)).sum(axis=1)
+                for i in np.flatnonzero((agree >= least) & (labels != label)):
+                    a, b = (label, labels[i]) if exact else (set_id.as_py(), ids[i])
+                    if (x := root(a)) != (y := root(b)) and (not exact or _similar(own, sets[i], percent)):
+                        parent[max(x, y)] = min(x, y)
+                        found.append((a, b))
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+    keys = ["bucket", "block"]
+    return asking.groupBy(*keys).cogroup(answers.groupBy(*keys)).applyInArrow(compare, "a binary, b binary")
 
 
 def _relabel(df: DataFrame, labels: DataFrame, column: str) -> DataFrame:
