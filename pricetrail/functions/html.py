@@ -75,7 +75,15 @@ class _Node:
         return [c for c in self.children if isinstance(c, _Node)]
 
     def string_value(self):
-        return "".join(c if isinstance(c, str) else c.string_value() for c in self.children)
+        """All text below the node, in order, however deeply it is nested."""
+        out, stack = [], [self]
+        while stack:
+            n = stack.pop()
+            if isinstance(n, str):
+                out.append(n)
+            else:
+                stack.extend(reversed(n.children))
+        return "".join(out)
 
     def iter(self):
         stack = [self]
@@ -244,6 +252,8 @@ def resolve_links(hrefs, base_url: str | None) -> list[str]:
         try:
             target = urljoin(base_url or "", h)
             target = target.split("#", 1)[0]
+            if h.split("#", 1)[0].endswith("?") and not target.endswith("?"):
+                target += "?"  # joining drops an empty query
             scheme = urlsplit(target).scheme.lower()
         except ValueError:
             continue
@@ -269,17 +279,6 @@ def _extract_udf(html: pd.Series, url: pd.Series) -> pd.DataFrame:
 _extract_udf = _extract_udf.asNondeterministic()
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound Python, so it needs every core. When the input
-    arrives in fewer partitions than the cluster has cores (one large file,
-    say), it is spread round-robin first; an input already split that finely
-    is left alone, so large crawls pay no extra shuffle."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def extract_fields(html: Column | str, url: Column | str) -> Column:
     """Struct of match lists (title, price, shipping, condition, storage,
     brand, product_line, model, ram) and resolved link targets (links) per page;

@@ -89,7 +89,7 @@ def trim_spaces(c: Column | str) -> Column:
 
 # A decimal integer and nothing else: Spark's own cast would also accept
 # surrounding tabs or newlines.
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def to_int_lenient(c: Column | str) -> Column:
@@ -107,10 +107,12 @@ def epoch_to_timestamp(c: Column | str) -> Column:
 def snapshot_name(ts: Column | str) -> Column:
     """Formats a timestamp as the ``yyyy-MM-dd_HH-mm-ss`` folder stamp, in UTC
     whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), "yyyy-MM-dd_HH-mm-ss")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")  # has no zone, so no summer time either
+    utc = epoch + F.make_dt_interval(secs=F.unix_seconds(_col(ts)))
+    return F.translate(utc.cast("string"), " :", "_-")
 
 
-_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})_([0-9]{2})-([0-9]{2})-([0-9]{2})$"
+_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})_([0-9]{2})-([0-9]{2})-([0-9]{2})\z"
 
 
 def snapshot_time(name: Column | str) -> Column:

@@ -148,7 +148,7 @@ def duplicate_listing_rows(silver: DataFrame) -> DataFrame:
     return g.where(F.col("row_count") >= 2)
 
 
-_ID_FORM = r"^MLA(-?)([0-9]+)$"
+_ID_FORM = r"^MLA(-?)([0-9]+)\z"
 
 
 def hyphen_variant_ids(raw: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.html import extract_fields, spread_for_parsing
+from pricetrail.functions.html import extract_fields
 
 # Result pages to follow, then product pages to parse; the first rule wins.
 PAGE_PATTERN = "/_Desde_[0-9]+"
@@ -40,7 +40,7 @@ def seed_urls(settings: DataFrame) -> DataFrame:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Distinct absolute http(s) link targets of every page with a body."""
-    bodies = spread_for_parsing(pages.where(F.col("html").isNotNull()).select("page_id", "url", "html"))
+    bodies = pages.where(F.col("html").isNotNull()).select("page_id", "url", "html")
     parsed = bodies.select("page_id", "url", extract_fields("html", "url").alias("_x"))
     return parsed.select("page_id", "url", F.explode(F.array_distinct("_x.links")).alias("target"))
 
@@ -89,7 +89,7 @@ def next_frontier(pages: DataFrame, classified: DataFrame) -> DataFrame:
     return cand.join(fetched, "target_key", "left_anti").distinct()
 
 
-def frontier_closure(seeds: DataFrame, pages: DataFrame, classified: DataFrame, max_hops: int = 10_000) -> DataFrame:
+def frontier_closure(seeds: DataFrame, pages: DataFrame, classified: DataFrame) -> DataFrame:
     """Everything reachable from the seed URLs through fetched pages, with the
     least hop count and the kind of the link that reached it first.
 
@@ -111,7 +111,7 @@ def frontier_closure(seeds: DataFrame, pages: DataFrame, classified: DataFrame,
     )
     frontier = reached
     depth = 0
-    while depth < max_hops:
+    while True:
         depth += 1
         step = (
             frontier.select(F.col("target_key").alias("src"))

@@ -91,11 +91,6 @@ def newest_snapshot_pairs(raw: DataFrame) -> list[tuple[str, int]]:
     return [(r["source"], r["us"]) for r in rows]
 
 
-# Up to this many (source, snapshot) pairs are spelled out as one predicate;
-# beyond it an exact semi-join with the per-source maxima does the selection.
-MAX_LITERAL_PAIRS = 64
-
-
 def pairs_frame(spark, pairs: list[tuple[str, int]]) -> DataFrame:
     """The collected (source, snapshot_at) pairs as a small DataFrame."""
     df = spark.createDataFrame(pairs, "source string, us bigint")
@@ -112,25 +107,15 @@ def snapshot_filter(pairs: list[tuple[str, int]]) -> Column:
     if not pairs:
         return F.lit(False)
     ts = {us: F.timestamp_micros(F.lit(us)) for us in {p[1] for p in pairs}}
-    by_pair = F.lit(False)
-    for source, us in pairs:
-        by_pair = by_pair | ((F.col("source") == F.lit(source)) & (F.col("snapshot_at") == ts[us]))
-    return F.col("snapshot_at").isin(list(ts.values())) & by_pair
+    wanted = [F.struct(F.lit(source).alias("source"), ts[us].alias("snapshot_at")) for source, us in pairs]
+    return F.col("snapshot_at").isin(list(ts.values())) & F.struct("source", "snapshot_at").isin(wanted)
 
 
 def select_newest(raw: DataFrame, pairs: list[tuple[str, int]] | None = None) -> DataFrame:
     """Rows of each source's newest snapshot, with the choice pushed to the
-    scan. The per-source maxima (one small row per source) are collected; a
-    few of them become one literal predicate, many of them a pushed-down
-    ``snapshot_at IN (...)`` plus an exact left-semi join with the maxima,
-    which adaptive execution broadcasts once measured. ``pairs`` passes maxima
-    collected already."""
-    pairs = newest_snapshot_pairs(raw) if pairs is None else pairs
-    if len(pairs) <= MAX_LITERAL_PAIRS:
-        return raw.where(snapshot_filter(pairs))
-    times = [F.timestamp_micros(F.lit(us)) for us in sorted({p[1] for p in pairs})]
-    picked = raw.where(F.col("snapshot_at").isin(times))
-    return picked.join(latest_per_source(raw), ["source", "snapshot_at"], "left_semi").select(*raw.columns)
+    scan. The per-source maxima (one small row per source) are collected and
+    become one literal predicate. ``pairs`` passes maxima collected already."""
+    return raw.where(snapshot_filter(newest_snapshot_pairs(raw) if pairs is None else pairs))
 
 
 def previous_and_newest(raw: DataFrame) -> DataFrame:

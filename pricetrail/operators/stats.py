@@ -33,24 +33,14 @@ def approx_price_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFram
     return g.select("brand", "model", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_distinct_listings(silver: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct listing ids per (snapshot_at, source).
+def approx_distinct_listings(silver: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Approximate distinct listing ids per (snapshot_at, source), in one scan.
 
-    A HyperLogLog++ sketch per group gives the estimate without shuffling the
-    ids. Groups whose estimate is under ``exact_below`` are small by
-    definition, so they are recounted exactly from their own rows only (a
-    semi-join against the small groups), which makes small counts exact.
+    A theta sketch per group keeps up to 2**``lg_entries`` hashed ids, so groups
+    with fewer ids are counted exactly and larger ones within about one percent.
     """
-    keys = ["snapshot_at", "source"]
-    est = silver.groupBy(*keys).agg(F.approx_count_distinct("listing_id", rsd).alias("listings"))
-    small = est.where(F.col("listings") < exact_below).select(*keys)
-    exact = (
-        silver.join(small, keys, "left_semi")
-        .select(*keys, "listing_id").distinct()
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("exact"), F.col("listings")).cast("bigint").alias("listings")
+    return silver.groupBy("snapshot_at", "source").agg(
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("listing_id", lg_entries)), F.lit(0)).cast("bigint").alias("listings")
     )
 
 

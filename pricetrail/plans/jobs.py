@@ -103,9 +103,10 @@ def rejected_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine: raw rows silver drops, with the reason, stored per source
     and run."""
     lake = _lake(spark)
-    L.write_snapshots(clean.rejected_rows(raw_listings(spark, data_dir)), lake.rejected)
+    rejected = clean.rejected_rows(raw_listings(spark, data_dir))
+    L.write_snapshots(rejected, lake.rejected)
     cols = ["listing_id", "source", "snapshot_at", "fingerprint", "raw_price", "reason"]
-    return spark.read.option("basePath", lake.rejected).parquet(lake.rejected).select(*cols)
+    return spark.read.schema(L.with_snapshot(rejected).schema).option("basePath", lake.rejected).parquet(lake.rejected).select(*cols)
 
 
 def write_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +253,7 @@ def _last_run(spark: SparkSession, data_dir: str):
 
 def stale_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows of listings absent from the latest run."""
-    seen = silver_rows(spark, data_dir).where(F.col("snapshot_at") == _last_run(spark, data_dir)).select("listing_id")
+    seen = silver_rows(spark, data_dir).where(F.col("snapshot_at") == _last_run(spark, data_dir)).select("listing_id").distinct()
     return _report_rows_after_replay(spark, data_dir).join(seen, "listing_id", "left_anti").select(
         "listing_id", "status", "price", "previous_price", "entered_at"
     )

@@ -120,7 +120,7 @@ def zero_filled(counts: DataFrame, universe: DataFrame | None) -> DataFrame:
 
 def _error_row(spark: SparkSession, stage: str, err: Exception) -> DataFrame:
     return spark.createDataFrame(
-        [(None, stage, None, "ERROR", None, f"{type(err).__name__}: {str(err)[:500]}")], AUDIT_SCHEMA
+        [(None, stage, None, "ERROR", None, f"{type(err).__name__}: {err}")], AUDIT_SCHEMA
     ).withColumn("snapshot_at", F.current_timestamp())
 
 
@@ -152,6 +152,11 @@ def newest_raw_and_pairs(raw: DataFrame) -> tuple[DataFrame, list[tuple[str, int
     return runs.select_newest(raw, pairs), pairs
 
 
+def trimmed(pairs: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    """The pairs with their sources as bronze stores them, without outer spaces."""
+    return sorted({(source.strip(" "), us) for source, us in pairs})
+
+
 def _stamp(us: int) -> str:
     moment = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
     return moment.strftime("%Y-%m-%d_%H-%M-%S")
@@ -164,9 +169,9 @@ def write_bronze(spark: SparkSession, newest: DataFrame, lake: Lake,
     ``newest_raw_and_pairs``) saves a pass over the rows to find the sources."""
     L.overwrite_sources(clean.to_bronze(newest), lake.bronze)
     if pairs is not None:
-        sources = sorted({p[0] for p in pairs})
+        sources = sorted({src for src, _ in trimmed(pairs)})
     else:
-        sources = [r["source"] for r in newest.select("source").distinct().collect()]
+        sources = [r["source"] for r in newest.select(F.trim("source").alias("source")).distinct().collect()]
     written = L.read_sources(spark, lake.bronze, BRONZE_SCHEMA).where(F.col("source").isin(sources))
     counts = written.groupBy("source", "snapshot_at").agg(F.count(F.lit(1)).alias("row_count"))
     append_audit(audit_rows(counts, "bronze"), lake.audit)
@@ -180,8 +185,8 @@ def write_silver(spark: SparkSession, bronze: DataFrame, lake: Lake,
     names the (source, snapshot) folders without another pass over bronze."""
     silver = clean.drop_incomplete(bronze)
     if pairs is not None:
-        folders = sorted({(src, _stamp(us)) for src, us in pairs})
-        universe = runs.pairs_frame(spark, pairs)
+        folders = sorted({(src, _stamp(us)) for src, us in trimmed(pairs)})
+        universe = runs.pairs_frame(spark, trimmed(pairs))
     else:
         folders = [tuple(r) for r in L.with_snapshot(bronze).select("source", "snapshot").distinct().collect()]
         universe = bronze
@@ -245,7 +250,7 @@ def daily_run(spark: SparkSession, raw: DataFrame, start_state: DataFrame, start
     every stage appends audit rows per source."""
     newest, pairs = newest_raw_and_pairs(raw)
     bronze = _stage(spark, lake, "bronze", lambda: write_bronze(spark, newest, lake, pairs))
-    universe = runs.pairs_frame(spark, pairs)
+    universe = runs.pairs_frame(spark, trimmed(pairs))
     silver = _stage(spark, lake, "silver", lambda: write_silver(spark, bronze, lake, pairs))
     state = _stage(spark, lake, "listings", lambda: merge_state(spark, silver, start_state, lake, universe=universe))
     batch = runs.merge_batch(silver)

@@ -10,6 +10,7 @@ path-safe UTC stamp ``yyyy-MM-dd_HH-mm-ss`` of ``snapshot_at``.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,11 +87,11 @@ def read_snapshot_folders(spark: SparkSession, root: str, schema: StructType,
                           folders: list[tuple[str, str]]) -> DataFrame:
     """Reads exactly the given (source, snapshot) folders of a lake; a folder
     that holds no rows (an empty snapshot writes none) reads as nothing."""
-    paths = [f"{root}/source={src}/snapshot={snap}" for src, snap in folders]
-    paths = [p for p in paths if workspace.exists(spark, p)]
-    if not paths:
+    if not folders or not workspace.exists(spark, root):
         return spark.createDataFrame([], _with_partitions(schema))
-    return read_snapshots_at(spark, root, schema, paths)
+    wanted = [F.struct(F.lit(src).alias("source"), F.lit(snap).alias("snapshot")) for src, snap in folders]
+    return read_snapshots(spark, root, schema).where(
+        F.col("source").isin([src for src, _ in folders]) & F.struct("source", "snapshot").isin(wanted))
 
 
 def snapshot_time_of(stamp: str) -> dt.datetime | None:
@@ -150,14 +151,15 @@ def read_evolving(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """(source, snapshot) folder pairs of a snapshot lake, from the listing only."""
+    """(source, snapshot) folder pairs of a snapshot lake, from the listing only.
+    Characters that folder names escape are restored."""
     out = []
     for s in workspace.list_dirs(spark, root):
         if not s.startswith("source="):
             continue
         for t in workspace.list_dirs(spark, f"{root}/{s}"):
             if t.startswith("snapshot="):
-                out.append((s[len("source="):], t[len("snapshot="):]))
+                out.append((unquote(s[len("source="):]), t[len("snapshot="):]))
     return out
 
 

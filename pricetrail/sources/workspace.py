@@ -2,20 +2,18 @@
 
 Jobs write under the session's checkpoint directory (``spark.checkpoint.dir``
 or ``SparkContext.setCheckpointDir``), which a cluster points at shared
-storage. Only a local-mode session without one gets a fresh local folder.
+storage.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; set to a fresh local folder only for
-    a local-mode session that has none."""
+    """The session's checkpoint directory; an error if it has none."""
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
@@ -24,10 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         # named in the session's settings but not yet applied to the context
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name shared storage for jobs that write tables")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="pricetrail-"))
-    return sc.getCheckpointDir().rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir must name shared storage for jobs that write tables")
 
 
 def new_lake(spark: SparkSession, label: str = "lake") -> str:

@@ -160,15 +160,28 @@ def test_bucketed_state_is_not_shuffled_by_a_merge(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_newest_selection_with_many_sources_uses_a_semi_join(spark, sf0001, monkeypatch):
+def test_newest_selection_of_many_sources_reaches_the_scan(spark):
     from pricetrail.operators import runs
 
-    raw = jobs.raw_listings(spark, sf0001)
-    literal = sorted(map(repr, runs.select_newest(raw).collect()))
-    monkeypatch.setattr(runs, "MAX_LITERAL_PAIRS", 0)
-    joined = runs.select_newest(raw)
-    assert "LeftSemi" in joined._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(repr, joined.collect())) == literal
+    path = workspace.new_lake(spark, "many")
+    spark.range(600).selectExpr(
+        "concat('s', id % 300) as source", "timestamp_seconds(86400 * (id div 300 + id % 3)) as snapshot_at", "id").write.parquet(path)
+    newest = runs.select_newest(spark.read.parquet(path))
+    assert sorted(r["id"] for r in newest.collect()) == list(range(300, 600))
+    assert "In(snapshot_at" in newest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sources_with_quotes_and_spaces_keep_their_rows(spark, sf0001):
+    from pricetrail.plans import pipeline
+
+    raw = jobs.raw_listings(spark, sf0001).where("source in ('acmefon', 'zentro')").withColumn(
+        "source", F.expr("if(source = 'zentro', \"o'neil\", 'acme ')"))
+    newest, pairs = pipeline.newest_raw_and_pairs(raw)
+    lake = pipeline.Lake(workspace.new_lake(spark, "names"))
+    bronze = pipeline.write_bronze(spark, newest, lake, pairs)
+    silver = pipeline.write_silver(spark, bronze, lake, pairs)
+    assert bronze.count() == newest.count()
+    assert {r["source"] for r in silver.select("source").distinct().collect()} == {"acme", "o'neil"}
 
 
 def test_skew_safe_plans(spark, sf0001):
