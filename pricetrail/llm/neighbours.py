@@ -4,9 +4,10 @@ Vectors lie in balanced posting lists. One more coordinate makes all of them
 equally long, so that the largest inner product is the smallest distance. Balanced
 k-means on a bounded sample gives the lists' centroids, which form a graph of
 neighbours held in memory. A vector near a border is written to several lists. A
-query walks the graph to its nearest centroids and reads the lists whose distance
-is within a ratio of the best one. Lists above their size are split over tasks, and
-only the first few copies of a vector are indexed, as no answer can hold more.
+query reads the lists with the nearest centroids. How many depends on the table: a
+few queries are also answered from all vectors, and enough lists are read to find
+nearly all of those answers. Lists above their size are split over tasks, and only
+the first few copies of a vector are indexed, as no answer can hold more.
 """
 
 from __future__ import annotations
@@ -86,6 +87,10 @@ class Centroids:
             ids, far, done = ids[rows, best], far[rows, best], done[rows, best]
         return ids, far
 
+    def ranked(self, queries: np.ndarray) -> np.ndarray:
+        """All centroids for each query, nearest first. Its extra coordinate is 0."""
+        return np.argsort(_distances(np.column_stack((queries, np.zeros(len(queries)))), self.centres), axis=1, kind="stable")
+
 
 def _lifted(vectors: np.ndarray, norm: float) -> np.ndarray:
     """Vectors with the coordinate that makes them `norm` long."""
@@ -99,38 +104,76 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
-def _in_lists(rows: DataFrame, centroids: Centroids, beam: int, ratio: float, most: int | None, parts: np.ndarray | None,
-              key: str, kind: str) -> DataFrame:
-    """(list, part, key, vector): each vector once for every list it belongs to,
-    those within `ratio` of the nearest, and every part of it if `parts` is given."""
+def _in_lists(rows: DataFrame, centroids: Centroids, beam: int, ratio: float, most: int) -> DataFrame:
+    """(list, part, vec_id, vector): each vector once for every list it belongs to,
+    at most `most`, those within `ratio` of the nearest."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 1024):
                 some = batch.slice(i, 1024)
-                vectors = _matrix(some["vector"])
-                points = _lifted(vectors, centroids.norm) if parts is None else np.column_stack((vectors, np.zeros(len(vectors))))
-                ids, far = centroids.nearest(points, beam)
+                ids, far = centroids.nearest(_lifted(_matrix(some["vector"]), centroids.norm), beam)
                 chosen = far <= far[:, :1] * ratio + 1e-12
-                if most:
-                    chosen[:, most:] = False
-                else:
-                    chosen[:, :8] = True  # a query reads some lists in any case
+                chosen[:, most:] = False
                 row, nth = np.nonzero(chosen)
-                lists = ids[row, nth]
-                part = np.zeros(len(row), np.int64)
-                if parts is not None:
-                    times = parts[lists]
-                    part = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                    row, lists = np.repeat(row, times), np.repeat(lists, times)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lists, pa.int32()), pa.array(part, pa.int32()), some[key].take(pa.array(row)), some["vector"].take(pa.array(row))],
-                    names=["list", "part", key, "vector"])
+                yield _placed(some, "vec_id", row, ids[row, nth], np.zeros(len(row), np.int64))
+
+    return rows.select("vec_id", "vector").mapInArrow(place, "list int, part int, vec_id long, vector array<double>")
+
+
+def _placed(batch: pa.RecordBatch, key: str, row: np.ndarray, lists: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(lists, pa.int32()), pa.array(part, pa.int32()), batch[key].take(pa.array(row)), batch["vector"].take(pa.array(row))],
+        names=["list", "part", key, "vector"])
 
-    return rows.select(key, "vector").mapInArrow(place, f"list int, part int, {key} {kind}, vector array<double>")
+
+def _to_read(queries: DataFrame, centroids: Centroids, reads: int, parts: np.ndarray) -> DataFrame:
+    """(list, part, key, vector): each query once for every part of its `reads` nearest lists."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, 32_768 // reads)
+        for batch in batches:
+            for i in range(0, len(batch), step):
+                some = batch.slice(i, step)
+                lists = centroids.ranked(_matrix(some["vector"]))[:, :reads]
+                row, lists = np.repeat(np.arange(len(some)), lists.shape[1]), lists.ravel()
+                times = parts[lists]
+                part = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                yield _placed(some, "key", np.repeat(row, times), np.repeat(lists, times), part)
+
+    return queries.select("key", "vector").mapInArrow(place, "list int, part int, key string, vector array<double>")
+
+
+def _lists_needed(vectors: DataFrame, postings: DataFrame, queries: DataFrame, centroids: Centroids, k: int, recall: float, probes: int) -> int:
+    """How many of its nearest lists a query reads to find the share `recall` of its
+    answers, measured on `probes` queries that are compared with every vector."""
+    # seeded, as the sample that the centroids fit best is chosen by the plain hash
+    chosen = queries.orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(probes).select("vec_id", "vector").toArrow()
+    if not chosen.num_rows:
+        return 1
+    own, questions = chosen["vec_id"].to_numpy()[:, None], _matrix(chosen["vector"])
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, scores = np.zeros((len(own), 0), np.int64), np.zeros((len(own), 0))
+        for batch in batches:
+            if len(batch):
+                fresh = np.broadcast_to(batch["vec_id"].to_numpy(), (len(own), len(batch)))
+                rough = np.where(fresh == own, -np.inf, questions @ _matrix(batch["vector"]).T)
+                ids, scores = np.concatenate((ids, fresh), axis=1), np.concatenate((scores, rough), axis=1)
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                ids, scores = np.take_along_axis(ids, best, axis=1), np.take_along_axis(scores, best, axis=1)
+        probe, nth = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(probe, pa.int32()), pa.array(ids[probe, nth]), pa.array(scores[probe, nth])], names=["probe", "vec_id", "score"])
+
+    found = vectors.select("vec_id", "vector").mapInArrow(closest, "probe int, vec_id long, score double")
+    nth = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score"), "vec_id"))
+    true = found.withColumn("nth", nth).where(F.col("nth") <= k)
+    holders = postings.select("vec_id", "list").join(true, "vec_id").groupBy("probe", "nth").agg(F.collect_set("list").alias("lists")).collect()
+    place = np.argsort(centroids.ranked(questions), axis=1)  # of each list in a query's order
+    needed = sorted(min(place[r["probe"], r["lists"]]) + 1 for r in holders)  # at most `probes` times k
+    return int(needed[int(np.ceil(recall * len(needed))) - 1]) if needed else 1
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list_rows: int = 200, max_lists: int = 4096,
-                       sample: int = 20_000, part_rows: int = 20_000) -> DataFrame:
+                       sample: int = 20_000, part_rows: int = 20_000, recall: float = 0.97, probes: int = 100) -> DataFrame:
     """The k vectors found with the largest inner product with each query.
 
     Both tables have vec_id and embedding. Returns query_id, rank (from 1), vec_id
@@ -140,7 +183,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
     Repeated queries with the same id are answered once. Other columns are not read.
 
     The index holds every vector; its centroids are fitted to at most `sample` of
-    them, chosen by hash. `max_lists` bounds the centroids kept in memory.
+    them, chosen by hash. `max_lists` bounds the centroids kept in memory. A query
+    reads 32 lists, or more where `probes` of the queries need more to find the
+    share `recall` of their answers. The less the vectors cluster, the more that is.
     """
     key = F.concat_ws("/", F.xxhash64("vector"), F.xxhash64("vector", F.lit(1)))
     clean = lambda df: df.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
@@ -158,14 +203,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, list
     seen = indexed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()
     centroids = Centroids.fit(_matrix(seen["vector"]), min(max_lists, max(1, seen.num_rows // 8), -(-n // list_rows)), float(np.sqrt(norm)))
 
-    postings = stored(_in_lists(indexed, centroids, 16, 1.15, 6, None, "vec_id", "long"), "postings")
+    postings = stored(_in_lists(indexed, centroids, 16, 1.15, 6), "postings")
+    reads = max(32, _lists_needed(indexed, postings, asked, centroids, k, recall, probes))
     parts = np.ones(len(centroids.centres), np.int64)
     for r in postings.groupBy("list").count().collect():  # at most `max_lists` rows
         parts[r["list"]] = -(-r["count"] // part_rows)
     split = F.create_map(*[F.lit(int(x)) for i in np.flatnonzero(parts > 1) for x in (i, parts[i])]) if (parts > 1).any() else None
     if split is not None:
         postings = postings.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.coalesce(split[F.col("list")], F.lit(1))).cast("int"))
-    wanted = _in_lists(asked.groupBy("key").agg(F.first("vector").alias("vector")), centroids, 32, 1.3, None, parts, "key", "string")
+    wanted = _to_read(asked.groupBy("key").agg(F.first("vector").alias("vector")), centroids, reads, parts)
 
     def best(group: pa.Table, asking: pa.Table) -> pa.Table:
         found: list[tuple] = []

@@ -34,6 +34,19 @@ def test_recall_on_clustered_vectors_of_any_length(spark):
     assert sum(len({i for _, i in found[q]} & {i for _, i in true[q]}) for q in true) >= 0.9 * 10 * len(true)
 
 
+def test_recall_on_many_lists_without_clusters(spark):
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(np.random.default_rng(4).normal(size=(8000, 32)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, key string")
+    found = answers(nearest_neighbours(table, table.where("vec_id % 40 = 0"), k=10, list_rows=8))
+    vectors = np.array([v for _, v, _ in rows])
+    hits = 0
+    for q in range(0, 8000, 40):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len({i for _, i in found[q]} & set(np.argsort(-scores)[:10].tolist()))
+    assert hits >= 0.9 * 10 * 200
+
+
 def test_odd_vectors_and_a_common_one(spark):
     nan, inf = float("nan"), float("inf")
     one = [1.0, 0.5] * 4
