@@ -167,6 +167,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, ba
     sketches = classes.select("set_id", "sketch", F.array().cast("array<bigint>").alias("shingles"))
     mixed = stored(buckets.join(several, "bucket").join(sketches, "set_id"), "buckets")
     groups = components(_across_components(mixed, percent, exact=False))
+    groups = groups.unionByName(groups.select(F.col("label").alias("node"), "label").distinct())  # the least class is a member too
     likely = _relabel(groups.select(F.xxhash64("label").alias("bucket"), F.col("node").alias("set_id")).withColumn(
         "label", F.col("set_id")), labels, "label").join(sketches.drop("shingles"), "set_id").join(sets, "set_id")
     merged = components(_across_components(stored(likely, "buckets"), percent, exact=True))

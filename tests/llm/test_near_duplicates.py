@@ -1,7 +1,9 @@
 import random
 import re
 
-from pricetrail.llm.near_duplicates import group_near_duplicates
+import pyarrow as pa
+
+from pricetrail.llm.near_duplicates import _sets, group_near_duplicates, signature
 from pricetrail.sources.tables import read_input
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -40,8 +42,8 @@ def by_brute_force(docs, n):
     return sorted([(doc, len(s), least[root(s)] if s else doc) for doc, s in named], key=str)
 
 
-def check(docs, n):
-    found = group_near_duplicates(docs, words=n).collect()
+def check(docs, n, **settings):
+    found = group_near_duplicates(docs, words=n, **settings).collect()
     assert sorted([(r["doc_id"], r["n_shingles"], r["component_id"]) for r in found], key=str) == by_brute_force(
         docs.select("doc_id", "text").collect(), n)
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
@@ -72,6 +74,21 @@ def test_chains_and_large_groups(spark):
     check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4)
 
 
+def test_pairs_that_no_leader_connects(spark):
+    """Many pairs in one bucket, where most classes are compared with others than their like."""
+    words = [f"w{i}" for i in range(20_000)]
+    least = {w: signature(s, 1)[0] for w, s in zip(words, _sets(pa.array(words), 1))}
+    words.sort(key=least.get)
+    shared, own = words[:10], words[10:]  # a text with a shared word has its signature
+    random.Random(5).shuffle(own)
+    texts = []
+    for word in shared:
+        for _ in range(100):
+            text = " ".join([word, *(own.pop() for _ in range(8))])
+            texts += [text, f"{text} {own.pop()}"]
+    check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 1, bands=1, rows=1)
+
+
 def test_given_documents_match_brute_force(spark, sf001):
     check(read_input(spark, sf001, "documents"), 4)
 
