@@ -11,11 +11,15 @@ import tiktoken
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The control token. It is in no rank file; its id follows the last rank.
+END_OF_TEXT = "<|endoftext|>"
+
 
 @lru_cache(maxsize=2)
 def load(ranks_file: str) -> tiktoken.Encoding:
     """The tokenizer of a rank file (base64 token and rank per line), loaded once
-    per Python worker. Strings of control tokens in a text are ordinary text."""
+    per Python worker. Encode with `allowed_special="all"`, so that the control token
+    in a text is one id, as the vocabulary has it."""
     lines = Path(ranks_file).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(Path(ranks_file).stem, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(Path(ranks_file).stem, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})

@@ -45,10 +45,11 @@ def check(docs, capacity):
 
 
 def test_odd_rows(spark):
-    docs = spark.createDataFrame([
+    docs = spark.createDataFrame([  # made up, also the texts that hold a control token
         (1, None, 5), (2, "", 5), (3, "word " * 100, 5), (4, "same text", 5), (4, "same text", 5), (5, "same text", 5),
         (None, "no id", 5), (6, "a" * 3000, 5), (7, "<|endoftext|> is text, Éé 漢字", 5),
-    ], "doc_id long, text string, length int").where("text is null or text not like '<|%'")
+        (8, "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n", 5),
+    ], "doc_id long, text string, length int")
     check(docs, 16)
     assert pack(docs.limit(0), RANKS).count() == 0
 
