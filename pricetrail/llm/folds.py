@@ -12,7 +12,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def sample_per_value(rows: DataFrame, column: str, key: str, n: int) -> DataFrame:
-    """At most n rows for each value of a column, chosen by the hash of a key.
-    Each task passes on no more than n rows for a value."""
+    """At most n rows for each value of a column, with different keys, chosen by hash.
+
+    The values' numbers of keys are counted first, so that only about 2n rows of each
+    value, however common it is, are compared. The values themselves must be few:
+    their counts are collected.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)
+    keys = rows.groupBy(column).agg(F.approx_count_distinct(key).alias("keys")).where(F.col(column).isNotNull()).collect()
+    if not keys:
+        return rows.limit(0)
+    share = F.create_map(*[F.lit(v) for r in keys for v in (r[column], 2 * n / max(1, r["keys"]))])
+    few = rows.where(place < share[F.col(column)]).dropDuplicates([column, key])
     order = Window.partitionBy(column).orderBy(F.xxhash64(key), key)
-    return rows.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= n).drop("_nth")
+    return few.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= n).drop("_nth")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm import arrow_text
@@ -126,6 +126,7 @@ def learn_languages(docs: DataFrame, per_language: int = 1500) -> Network | None
     labelled = docs.where("lang is not null and length(text) > 0").select(
         "lang", "doc_id", F.substring("text", place, F.lit(WINDOW)).alias("part"))
     rows = sample_per_value(labelled, "lang", "doc_id", per_language).select("lang", "part").collect()
+    rows.sort()  # the order in which tasks end must not change the network
     languages = sorted({r["lang"] for r in rows})
     if not languages:
         return None
@@ -136,15 +137,14 @@ def learn_languages(docs: DataFrame, per_language: int = 1500) -> Network | None
     return train(languages, windows, np.array([languages.index(r["lang"]) for r in rows]))
 
 
-def predict_language(docs: DataFrame, net: Network | None) -> DataFrame:
-    """Adds lang_pred and score, its probability, to the documents, for their `text` alone.
+def language_of_text(net: Network | None) -> Column:
+    """The language of the row's `text` alone: lang_pred and score, its probability.
 
     A text that is null or has no letter is `und` with score 1; so is every text,
-    with score 0, without a network. Columns with these names are replaced.
+    with score 0, without a network.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     if net is None:
-        return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
@@ -160,9 +160,14 @@ def predict_language(docs: DataFrame, net: Network | None) -> DataFrame:
         return pd.DataFrame({"lang_pred": np.array(net.languages, object)[best], "score": np.clip(score, 0, 1)})
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    judged = docs.withColumn("_said", predict("text")).withColumn("_letters", letters)
-    return judged.select(*kept, F.when(F.col("_letters"), F.col("_said.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-                         F.when(F.col("_letters"), F.col("_said.score")).otherwise(1.0).alias("score"))
+    return F.when(letters, predict("text")).otherwise(F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(1.0).alias("score")))
+
+
+def predict_language(docs: DataFrame, net: Network | None) -> DataFrame:
+    """Adds lang_pred and score (see `language_of_text`) to the documents. Columns
+    with these names are replaced."""
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.withColumn("_said", language_of_text(net)).select(*kept, "_said.lang_pred", "_said.score")
 
 
 def identify_language(docs: DataFrame) -> DataFrame:

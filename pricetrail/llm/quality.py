@@ -118,23 +118,20 @@ def learn_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...]
             packed = [r.astype(np.float16).tobytes() for part in rows for r in part]
             yield pa.RecordBatch.from_arrays([batch["quality"], pa.array(packed, pa.binary())], names=["quality", "features"])
 
-    known = docs.select("doc_id", "text", _numbers(metadata).alias("metadata")).join(chosen, "doc_id")
+    known = docs.select("doc_id", "text", _numbers(metadata).alias("metadata")).join(F.broadcast(chosen), "doc_id")
     rows = known.select(F.col("quality").cast("int").alias("quality"), "text", "metadata").mapInArrow(extract, "quality int, features binary").collect()
+    rows.sort()  # the order in which tasks end must not change the machine
     good = np.array([r["quality"] for r in rows])
     if len(set(good)) < 2:
         return None
     return train(np.stack([np.frombuffer(r["features"], np.float16) for r in rows]).astype(np.float32), good)
 
 
-def score_quality(docs: DataFrame, machine: Machine | None, metadata: tuple[str, ...] = ("n_chars",)) -> DataFrame:
-    """Adds score (0 to 1, higher: better) and predicted (1 from 0.5 on) to the documents.
-
-    A null text counts as empty, and an empty one is scored like any other.
-    Without a machine every score is 0.5. Columns with these names are replaced.
-    """
-    kept = [c for c in docs.columns if c not in ("score", "predicted")]
+def quality_score(machine: Machine | None, metadata: tuple[str, ...] = ("n_chars",)) -> Column:
+    """How likely the row's `text` is good, from 0 to 1. A null text counts as empty,
+    and an empty one is scored like any other. Without a machine it is always 0.5."""
     if machine is None:
-        return docs.select(*kept, F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
+        return F.lit(0.5)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series, values: pd.Series) -> pd.Series:
@@ -142,7 +139,14 @@ def score_quality(docs: DataFrame, machine: Machine | None, metadata: tuple[str,
         parts = [machine.score(machine.scaled(x)) for x in features(pa.array(texts, pa.string(), from_pandas=True), given)]
         return pd.Series(np.concatenate(parts) if parts else np.zeros(0)).astype(float)
 
-    scored = docs.withColumn("_score", score("text", _numbers(metadata)))
+    return score("text", _numbers(metadata))
+
+
+def score_quality(docs: DataFrame, machine: Machine | None, metadata: tuple[str, ...] = ("n_chars",)) -> DataFrame:
+    """Adds score (see `quality_score`) and predicted (1 from 0.5 on) to the documents.
+    Columns with these names are replaced."""
+    kept = [c for c in docs.columns if c not in ("score", "predicted")]
+    scored = docs.withColumn("_score", quality_score(machine, metadata))
     return scored.select(*kept, F.col("_score").alias("score"), (F.col("_score") >= 0.5).cast("int").alias("predicted"))
 
 
