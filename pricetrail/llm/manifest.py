@@ -127,8 +127,9 @@ def build_manifest(rows: DataFrame, branch: str, order: str, leaf: str = "leaf")
     a leaf each and any order of the input gives the same root. No rows: no root.
     """
     name = F.coalesce(F.concat(F.lit("="), F.col(branch).cast("string")), F.lit(""))  # null, as '', sorts first
-    leaves = ranked(rows.select(name.alias("branch"), F.col(order).alias("_order"), F.col(leaf).alias("digest"),
-                                F.struct(*rows.columns).alias("values")), "branch", "_order", "digest").drop("_order")
+    leaves = stored(rows.select(name.alias("branch"), F.col(order).alias("_order"), F.col(leaf).alias("digest"),
+                                F.struct(*rows.columns).alias("values")), "leaves")  # sorting by range reads its input twice
+    leaves = ranked(leaves, "branch", "_order", "digest").drop("_order")
     branches = Tree.build(leaves.select("branch", "nth", "digest"))
     places = ranked(branches.tops.select(F.lit("/").alias("root"), F.struct("branch", "height").alias("below"), "digest"), "root", "below")
     places = places.withColumnRenamed("root", "branch")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.llm import decontaminate, language, near_duplicates, neighbours, packing, quality, sharding, url_filter, warc
+from pricetrail.llm import decontaminate, exact_search, language, near_duplicates, neighbours, packing, quality, sharding, url_filter, warc
 from pricetrail.sources.tables import read_input
 
 #: Hosts and paths that the page filter blocks or allows.
@@ -82,3 +82,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's record, written to web archives and read back from them."""
     return warc.archive_pages(read_input(spark, sf_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def exact_neighbours_of_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 5 vectors with the largest inner product with every fiftieth one, in whole numbers."""
+    return exact_search.exact_top_k(read_input(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
