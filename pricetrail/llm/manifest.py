@@ -80,7 +80,7 @@ class Tree:
             tops.append(made.where(alone).select("branch", F.col("children")[0].alias("digest"), F.lit(len(levels)).alias("height")))
             nodes = made.where(~alone)
             if nodes.isEmpty():
-                return cls(levels, reduce(DataFrame.union, tops))
+                return cls(levels, stored(reduce(DataFrame.union, tops), "tops"))
             levels.append(nodes)
 
     def descend(self, starts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -104,6 +104,7 @@ class Tree:
             parents = here.join(records, "digest").drop("digest")
             below = wanted[level - 1].withColumn("parent", F.floor(F.col("nth") / RUN)).join(parents, ["branch", "parent"]).select(
                 *wanted[level - 1].columns, F.get("children", digit).alias("digest"), "top", F.concat("path", F.array(beside)).alias("path"))
+            below = stored(below, "paths") if level > 1 else below  # a plan of all levels would fill the driver
         return arrived if below is None else arrived.unionByName(below)
 
 
