@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pricetrail.schemas import REGISTRY_COLUMNS, STATE_COLUMNS, TRACKED_COLUMNS
 
 
-def upsert_with_previous(state: DataFrame, batch: DataFrame, only_newer: bool = True) -> DataFrame:
-    """Merges a batch (one row per listing_id) into the state.
+def merge_outcomes(state: DataFrame, batch: DataFrame, only_newer: bool = True, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Merges a batch (one row per listing_id) into the state and tells what
+    happened to each row: ``outcome`` is inserted, updated or kept. ``carried``
+    names batch columns to add, NULL for ids that the batch lacks.
 
     * id in both, batch accepted: previous_price becomes the state's price,
       even if unchanged; every tracked column comes from the batch, a NULL
@@ -30,7 +32,7 @@ def upsert_with_previous(state: DataFrame, batch: DataFrame, only_newer: bool =
     after the batch's one-row-per-id reduction no id is skewed.
     """
     s = state.select(*STATE_COLUMNS).withColumn("_in_state", F.lit(True)).alias("s")
-    b = batch.select("listing_id", *TRACKED_COLUMNS).withColumn("_in_batch", F.lit(True)).alias("b")
+    b = batch.select("listing_id", *TRACKED_COLUMNS, *carried).withColumn("_in_batch", F.lit(True)).alias("b")
     joined = s.join(b, F.col("s.listing_id") == F.col("b.listing_id"), "full_outer")
     in_state = F.col("s._in_state").isNotNull()
     in_batch = F.col("b._in_batch").isNotNull()
@@ -43,21 +45,26 @@ def upsert_with_previous(state: DataFrame, batch: DataFrame, only_newer: bool =
     )
     out = [F.coalesce(F.col("s.listing_id"), F.col("b.listing_id")).alias("listing_id"), previous.alias("previous_price")]
     out += [F.when(take, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in TRACKED_COLUMNS]
-    return joined.select(*out)
+    outcome = F.when(take & in_state, "updated").when(take, "inserted").otherwise("kept")
+    return joined.select(*out, outcome.alias("outcome"), *[F.col(f"b.{c}").alias(c) for c in carried])
 
 
-def replay_runs(runs: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """The state that merging each run's batch in ``snapshot_at`` order would
-    leave, computed in one pass.
+def upsert_with_previous(state: DataFrame, batch: DataFrame, only_newer: bool = True) -> DataFrame:
+    """The state after merging a batch, by the rules of ``merge_outcomes``."""
+    return merge_outcomes(state, batch, only_newer).select(*STATE_COLUMNS)
+
+
+def accepted_rows(runs: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Every row a listing's state goes through when each run's batch is merged
+    in ``snapshot_at`` order, computed in one pass.
 
     ``runs`` holds one row per (snapshot_at, listing_id). Per listing, the
     sequence is the state row (if any) followed by its batch rows in run order.
     A row is accepted when it is the first of the sequence (the state row, or
     the insert of a new id) or when its observed_at is strictly later than
     every earlier row's: exactly the rows sequential merges with the
-    strictly-later rule would apply. The final row is the last accepted one;
-    its previous_price is the price of the accepted row before it, NULL for a
-    lone insert, and the state's own previous_price when nothing was accepted.
+    strictly-later rule would apply. ``_origin`` (0 for the state row) and
+    ``_run`` order the rows of a listing.
 
     The windows partition by listing id; each partition holds one row per run
     the listing appeared in, so no group grows with the row count.
@@ -77,7 +84,16 @@ def replay_runs(runs: DataFrame, state: DataFrame | None = None) -> DataFrame:
     prior_max = F.max("observed_at").over(before)
     is_first = F.row_number().over(w) == 1
     accepted = is_first | (first_obs.isNotNull() & F.coalesce(F.col("observed_at") > prior_max, F.lit(False)))
-    acc = seq.withColumn("_accepted", accepted).where("_accepted")
+    return seq.withColumn("_accepted", accepted).where("_accepted").drop("_accepted")
+
+
+def replay_runs(runs: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """The state that merging each run's batch in ``snapshot_at`` order leaves:
+    the last accepted row of each listing. Its previous_price is the price of the
+    accepted row before it, NULL for a lone insert, and the state's own
+    previous_price when nothing was accepted."""
+    acc = accepted_rows(runs, state)
+    w = Window.partitionBy("listing_id").orderBy("_origin", "_run")
     is_last = F.lead(F.lit(1)).over(w).isNull()
     prior_price = F.lag("price").over(w)
     final = acc.withColumn("_last", is_last).withColumn("_prior_price", prior_price).where("_last")

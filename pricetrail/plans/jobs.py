@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.text import fingerprint
 from pricetrail.operators import clean, extract, history, links, merge, report, runs, stats
 from pricetrail.plans import pipeline as P
+from pricetrail.plans import standing
 from pricetrail.schemas import (
     BRONZE_SCHEMA,
     RAW_COLUMNS,
@@ -198,6 +199,26 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
                        listing_registry(spark, data_dir), lake)
 
 
+def daily_runs_on_standing_lake(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Runs the daily job for every stored run that the lake at ``root`` has not
+    completed, and summarises all completed runs. By default the lake is a new one."""
+    lake = P.Lake(root) if root else _lake(spark)
+    return standing.run_pending(spark, raw_listings(spark, data_dir), listing_state(spark, data_dir),
+                                listing_registry(spark, data_dir), lake)
+
+
+def expire_table_versions(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, days: int = 7,
+                          root: str | None = None) -> DataFrame:
+    """Brings a standing lake up to date, then removes the versions of its gold tables
+    that were replaced more than ``days`` before ``as_of`` (UTC; default: the newest run).
+    Returns the versions that remain."""
+    lake = P.Lake(root) if root else _lake(spark)
+    daily_runs_on_standing_lake(spark, data_dir, lake.root)
+    last = as_of.replace(tzinfo=dt.timezone.utc) if as_of else None
+    us = round(last.timestamp() * 1_000_000) if last else max(run["run"] for run in standing.completed_runs(spark, lake))
+    return standing.expire_versions(spark, lake, us, days)
+
+
 def register_layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs a daily run, registers every layer as a SQL view, and returns a
     SQL query over the views: the row count of each."""
@@ -223,9 +244,10 @@ def rebuild_state_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     version of a fresh state table."""
     lake = _lake(spark)
     rebuilt = merge.replay_runs(run_batches(spark, data_dir)).select(*STATE_COLUMNS)
-    table = lake.listings(spark)
-    table.write(merge.enforce_not_null(rebuilt, STATE_REQUIRED, "listings"))
-    return table.read()
+    edition = P.Edition(spark, lake)
+    edition.write("listings", merge.enforce_not_null(rebuilt, STATE_REQUIRED, "listings"))
+    edition.publish()
+    return lake.listings(spark).read()
 
 
 DEFAULT_AS_OF = dt.datetime(2024, 5, 14, 23, 59, 59)
@@ -397,7 +419,7 @@ def rededupe_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     one = runs.reduce_greatest(keyed, ["snapshot_at", "fingerprint"], ("_obs", "source", "url"), least=True)
     # Materialise before overwriting the folders the plan reads from.
     migrated = one.select(*RAW_COLUMNS).checkpoint()
-    L.write_snapshots(migrated, lake.raw)
+    L.replace_snapshots(migrated, lake.raw, L.snapshot_folders(spark, lake.raw))
     return L.read_snapshots(spark, lake.raw, RAW_SCHEMA).select(*RAW_COLUMNS)
 
 

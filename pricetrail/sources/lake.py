@@ -150,19 +150,39 @@ def read_evolving(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(root)
 
 
-def snapshot_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """(source, snapshot) folder pairs of a snapshot lake, from the listing only.
-    Characters that folder names escape are restored."""
-    out = []
+def snapshot_paths(spark: SparkSession, root: str) -> dict[tuple[str, str], str]:
+    """Path of each (source, snapshot) of a snapshot lake, from the listing only.
+    Characters that folder names escape are restored in the source."""
+    out = {}
     for s in workspace.list_dirs(spark, root):
         if not s.startswith("source="):
             continue
         for t in workspace.list_dirs(spark, f"{root}/{s}"):
             if t.startswith("snapshot="):
-                out.append((unquote(s[len("source="):]), t[len("snapshot="):]))
+                out[unquote(s[len("source="):]), t[len("snapshot="):]] = f"{root}/{s}/{t}"
     return out
 
 
+def snapshot_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """(source, snapshot) folder pairs of a snapshot lake."""
+    return list(snapshot_paths(spark, root))
+
+
+def replace_snapshots(df: DataFrame, root: str, pairs: list[tuple[str, str]], sort_key: str | None = None) -> None:
+    """Writes snapshots in place of the given (source, snapshot) ``pairs``.
+
+    A pair that has no rows any more gets an empty file: a partitioned write
+    alone would leave its old rows in place."""
+    spark = df.sparkSession
+    stored = snapshot_paths(spark, root)
+    before = {p: stored[p] for p in pairs if p in stored}
+    filled = {tuple(r) for r in with_snapshot(df).select("source", "snapshot").distinct().collect()} if before else set()
+    write_snapshots(df, root, sort_key)
+    for pair, path in before.items():
+        if pair not in filled:
+            spark.createDataFrame([], df.drop("source").schema).write.mode("overwrite").parquet(path)
+
+
 def snapshots_in(spark: SparkSession, root: str) -> DataFrame:
     """Valid snapshot folders of a live lake as (source, snapshot, snapshot_at),
     from the folder listing alone; folders whose stamp is not a valid
@@ -174,6 +194,6 @@ def snapshots_in(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_snapshot_folders(spark: SparkSession, root: str, pairs: list[tuple[str, str]], owner_root: str) -> None:
     """Removes (source, snapshot) folders from a lake this run created."""
-    for source, snap in pairs:
-        workspace.delete_own(spark, f"{root}/source={source}/snapshot={snap}", owner_root)
-
+    paths = snapshot_paths(spark, root)
+    for pair in pairs:
+        workspace.delete_own(spark, paths[pair], owner_root)

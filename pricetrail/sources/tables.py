@@ -5,7 +5,8 @@ each run writes a complete new version and readers take the newest one whose
 write committed (it has ``_SUCCESS``). A failed write therefore leaves the
 previous version current, and nothing is overwritten in place, which matters
 because overwriting a path the same plan reads destroys the input first.
-One writer per table is assumed.
+One writer per table is assumed. Tables that must change together take their
+current version from a publication instead (see ``pricetrail.plans.pipeline.Lake``).
 
 Keyed tables can be bucketed by their key. Each version is then registered in
 the session catalog as a bucketed Parquet table over its folder (again in a
@@ -17,6 +18,7 @@ batch, and the state, however large, never moves.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +26,10 @@ from pyspark.sql.types import StructType
 from pricetrail.sources import workspace
 
 
+# Version folders written by this process: the only ones it may remove.
+_written: set[str] = set()
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -34,8 +40,9 @@ class VersionedTable:
     bucketed by a key column into ``buckets`` buckets."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket_key: str | None = None,
-                 buckets: int | None = None):
+                 buckets: int | None = None, published: Callable[[], int | None] | None = None):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.published = published
         self.bucket_key = bucket_key
         self.buckets = self._stored_buckets() or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -77,6 +84,8 @@ class VersionedTable:
         return f"{self.path}/v={v:08d}"
 
     def current_version(self) -> int | None:
+        if self.published:
+            return self.published()
         vs = self.committed_versions()
         return vs[-1] if vs else None
 
@@ -102,6 +111,8 @@ class VersionedTable:
         if self.bucket_key:
             if self._stored_buckets() is None:
                 workspace.make_dir(self.spark, f"{self.path}/_buckets={self.buckets}")
+            if not existing:  # later versions come from a join on the key, one task per bucket
+                df = df.repartition(self.buckets, self.bucket_key)
             (
                 df.select(*self.schema.fieldNames()).write.mode("errorifexists").format("parquet")
                 .bucketBy(self.buckets, self.bucket_key).sortBy(self.bucket_key)
@@ -109,4 +120,15 @@ class VersionedTable:
             )
         else:
             df.write.mode("errorifexists").parquet(self._dir(v))
+        _written.add(self._dir(v))
         return v
+
+    def drop_version(self, v: int) -> bool:
+        """Removes a version's catalog entry, and its files if this process wrote
+        them. Files of earlier processes stay; False tells that they do."""
+        if self.bucket_key:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._table_name(v)}")
+        if self._dir(v) in _written:
+            workspace.delete_own(self.spark, self._dir(v), self.path)
+            _written.discard(self._dir(v))
+        return not workspace.exists(self.spark, self._dir(v))

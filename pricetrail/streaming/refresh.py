@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.operators import clean, merge, report, runs
-from pricetrail.plans.pipeline import Lake, append_audit, audit_rows
+from pricetrail.plans.pipeline import Edition, Lake, append_audit, audit_rows
 from pricetrail.schemas import RAW_COLUMNS, RAW_SCHEMA, REGISTRY_REQUIRED, STATE_COLUMNS, STATE_REQUIRED
 from pricetrail.sources import lake as L
 
@@ -45,20 +45,18 @@ def raw_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int |
 def fold_batch(spark: SparkSession, batch: DataFrame, lake: Lake, start_state: DataFrame,
                start_registry: DataFrame) -> None:
     """Folds one micro-batch of raw rows into the gold tables."""
-    state_t, registry_t, report_t = lake.listings(spark), lake.listing_ids(spark), lake.price_updates(spark)
-    if state_t.current_version() is None:
-        state_t.write(merge.enforce_not_null(start_state.select(*STATE_COLUMNS), STATE_REQUIRED, "listings"))
-    if registry_t.current_version() is None:
-        registry_t.write(merge.enforce_not_null(start_registry.select("listing_id", "url"), REGISTRY_REQUIRED, "listing_ids"))
+    gold = Edition(spark, lake)
+    state = gold.start("listings", merge.enforce_not_null(start_state.select(*STATE_COLUMNS), STATE_REQUIRED, "listings"))
+    registry = gold.start("listing_ids", merge.enforce_not_null(
+        start_registry.select("listing_id", "url"), REGISTRY_REQUIRED, "listing_ids"))
     silver = clean.to_silver(batch.select(*RAW_COLUMNS))
-    batches = runs.run_batches(silver)
-    new_state = merge.fold_runs(state_t.read(), batches).select(*STATE_COLUMNS)
-    state_t.write(merge.enforce_not_null(new_state, STATE_REQUIRED, "listings"))
-    state = state_t.read()
-    registry_t.write(merge.enforce_not_null(merge.upsert_ids(registry_t.read(), state), REGISTRY_REQUIRED, "listing_ids"))
-    report_t.write(report.report_rows(state))
+    new_state = merge.fold_runs(state, runs.run_batches(silver)).select(*STATE_COLUMNS)
+    state = gold.write("listings", merge.enforce_not_null(new_state, STATE_REQUIRED, "listings"))
+    gold.write("listing_ids", merge.enforce_not_null(merge.upsert_ids(registry, state), REGISTRY_REQUIRED, "listing_ids"))
+    gold.write("price_updates", report.report_rows(state))
     counts = silver.groupBy("source", "snapshot_at").agg(F.count(F.lit(1)).alias("row_count"))
     append_audit(audit_rows(counts, "listings"), lake.audit)
+    gold.publish()
 
 
 def start_refresh(spark: SparkSession, raw_root: str, lake: Lake, checkpoint: str, start_state: DataFrame,

@@ -146,7 +146,7 @@ def test_bucketed_state_is_not_shuffled_by_a_merge(spark, sf0001):
 
     lake = P.Lake(fresh(spark))
     table = lake.listings(spark)
-    table.write(jobs.listing_state(spark, sf0001))
+    lake.publish(spark, {"listings": table.write(jobs.listing_state(spark, sf0001))})
     # a later session knows only the folder: forget the catalog entry
     spark.sql(f"DROP TABLE IF EXISTS {table._table_name(0)}")
     assert not workspace.exists(spark, f"{table.path}/v=00000001")
