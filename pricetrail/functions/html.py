@@ -7,15 +7,19 @@ fields, in Arrow batches, and only the extracted lists come back to the JVM.
 Everything after extraction (first match, cleaning, ids, fingerprints) is
 native Spark.
 
-The selectors are the shapes the marketplace's product pages use. A class
-test compares the whole class attribute text, not one token, and a field's
-matches are direct text nodes (text inside child elements is left out), in
-document order.
+Fields are selectors given as data, in the shapes that the marketplace's product
+pages need; ``LISTING_FIELDS`` holds those of a listing. A page is walked once for
+all selectors asked for. A class test compares the whole class attribute text, not
+one token, and a field's matches are the direct text nodes of the elements found
+(text inside child elements is left out), in document order.
 """
 
 from __future__ import annotations
 
+import re
 import sys
+from collections.abc import Mapping
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from urllib.parse import urljoin, urlsplit
 
@@ -37,10 +41,6 @@ STORAGE_VALUE_CLASS = "ui-pdp-color--BLACK ui-pdp-size--XSMALL ui-pdp-family--SE
 # Table-row labels (th > div text) of the other specification fields.
 SPEC_LABELS = {"brand": "Marca", "product_line": "Línea", "model": "Modelo", "ram": "Memoria RAM"}
 
-FIELDS = ["title", "price", "shipping", "condition", "storage", "brand", "product_line", "model", "ram", "links"]
-
-EXTRACT_SCHEMA = StructType([StructField(f, ArrayType(StringType())) for f in FIELDS])
-
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Opening one of these closes an open <p>, as HTML parsers do.
 _CLOSES_P = {
@@ -59,10 +59,11 @@ _IMPLIED_END = {
 
 
 class _Node:
-    __slots__ = ("tag", "attrs", "parent", "children")
+    __slots__ = ("tag", "attrs", "parent", "children", "place")
 
     def __init__(self, tag, attrs, parent):
         self.tag, self.attrs, self.parent, self.children = tag, attrs, parent, []
+        self.place = 0  # in document order; set by iter()
 
     def cls(self):
         return self.attrs.get("class")
@@ -86,12 +87,28 @@ class _Node:
         return "".join(out)
 
     def iter(self):
-        stack = [self]
+        """The node and all elements below it, in document order."""
+        stack, place = [self], 0
         while stack:
             n = stack.pop()
+            n.place = place = place + 1
             yield n
             stack.extend(reversed(n.elements()))
 
+    def inside(self, tag, cls):
+        """Whether an ancestor has this tag and exactly this class (None: any)."""
+        p = self.parent
+        while p is not None:
+            if p.tag == tag and cls in (None, p.cls()):
+                return True
+            p = p.parent
+        return False
+
+    def following(self):
+        """Elements after this one below the same parent."""
+        siblings = self.parent.elements() if self.parent is not None else []
+        return siblings[siblings.index(self) + 1:]
+
 
 class _TreeBuilder(HTMLParser):
     """Builds a lenient element tree: void and unclosed tags are tolerated,
@@ -155,6 +172,9 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self._text_open = False
 
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)  # marks such as <![if x]> are comments in HTML
+
 
 def _drop_cut_tag(html: str) -> str:
     """A page cut off inside a tag ends with an unterminated ``<name ...``;
@@ -166,76 +186,98 @@ def _drop_cut_tag(html: str) -> str:
     return html
 
 
+# Character references of so many digits name no character, and Python refuses to read them.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{0,9})[0-9]*")
+
+
 def parse(html: str) -> _Node:
     b = _TreeBuilder()
-    try:
-        b.feed(_drop_cut_tag(html))
-        b.close()
-    except Exception:
-        pass
+    if re.search("&#[0-9]{1000}", html):
+        html = _LONG_REFERENCE.sub(lambda m: f"&#{m[1]}", html)
+    b.feed(_drop_cut_tag(html))
+    b.close()
     return b.root
 
 
-def _has_ancestor(node: _Node, tag: str, cls: str) -> bool:
-    p = node.parent
-    while p is not None:
-        if p.tag == tag and p.cls() == cls:
-            return True
-        p = p.parent
-    return False
+@dataclass(frozen=True)
+class Element:
+    """Elements of a tag, with exactly the class ``cls`` if one is given, and
+    anywhere inside an element (tag, class or None for any) if one is given."""
+
+    tag: str
+    cls: str | None = None
+    inside: tuple[str, str | None] | None = None
+    first_only: bool = False  # keep the first text alone
 
+    def found(self, node: _Node) -> list[_Node]:
+        right = self.cls in (None, node.cls()) and (self.inside is None or node.inside(*self.inside))
+        return [node] if right else []
 
-def _first_text(nodes) -> list[str]:
-    for n in nodes:
-        t = n.texts()
-        if t:
-            return [t[0]]
-    return []
 
+@dataclass(frozen=True)
+class AfterLabel:
+    """Elements ``value`` (tag, class) that follow, below the same parent, an element
+    ``tag`` whose first text contains the label, anywhere inside an element."""
 
-def _all_texts(nodes) -> list[str]:
-    return [t for n in nodes for t in n.texts()]
+    label: str
+    value: tuple[str, str]
+    inside: tuple[str, str | None]
+    tag: str = "span"
+    first_only: bool = False
 
+    def found(self, node: _Node) -> list[_Node]:
+        if self.label not in "".join(node.texts()[:1]) or not node.inside(*self.inside):
+            return []
+        return [s for s in node.following() if (s.tag, s.cls()) == self.value]
 
-def _following_siblings(node: _Node):
-    sib = node.parent.elements() if node.parent is not None else []
-    return sib[sib.index(node) + 1:]
 
+@dataclass(frozen=True)
+class TableRow:
+    """The ``span`` children of the cells after a heading cell that has a ``div``
+    child with exactly this text."""
 
-def extract_page(html: str | None, base_url: str | None = None) -> dict | None:
-    """All field matches and absolute http(s) link targets of one page."""
+    label: str
+    tag: str = "th"
+    first_only: bool = False
+
+    def found(self, node: _Node) -> list[_Node]:
+        if all(d.tag != "div" or d.string_value() != self.label for d in node.elements()):
+            return []
+        return [s for td in node.following() if td.tag == "td" for s in td.elements() if s.tag == "span"]
+
+
+Selector = Element | AfterLabel | TableRow
+
+#: The fields of a listing on a product page.
+LISTING_FIELDS: dict[str, Selector] = {
+    "title": Element("h1"),
+    "price": Element("span", PRICE_CLASS, ("div", PRICE_CONTAINER_CLASS), first_only=True),
+    "shipping": Element("span", SHIPPING_CLASS, first_only=True),
+    "condition": Element("span", CONDITION_CLASS),
+    "storage": AfterLabel(STORAGE_LABEL, ("span", STORAGE_VALUE_CLASS), ("div", SPECS_BLOCK_CLASS)),
+    **{field: TableRow(label) for field, label in SPEC_LABELS.items()},
+}
+
+
+def extract_page(html: str | None, base_url: str | None = None, fields: Mapping[str, Selector] = LISTING_FIELDS,
+                 links: bool = True) -> dict | None:
+    """The matches of every field on one page and, with ``links``, its absolute
+    http(s) link targets. An element that a field finds twice counts once."""
     if html is None:
         return None
-    root = parse(html)
-    by_tag: dict[str, list[_Node]] = {}
-    for n in root.iter():
-        by_tag.setdefault(n.tag, []).append(n)
-    spans = by_tag.get("span", [])
-    out = {
-        "title": _all_texts(by_tag.get("h1", [])),
-        "price": _first_text(n for n in spans if n.cls() == PRICE_CLASS and _has_ancestor(n, "div", PRICE_CONTAINER_CLASS)),
-        "shipping": _first_text(n for n in spans if n.cls() == SHIPPING_CLASS),
-        "condition": _all_texts(n for n in spans if n.cls() == CONDITION_CLASS),
-    }
-    storage = []
-    for n in spans:
-        first = n.texts()[:1]
-        if first and STORAGE_LABEL in first[0] and _has_ancestor(n, "div", SPECS_BLOCK_CLASS):
-            storage += _all_texts(s for s in _following_siblings(n) if s.tag == "span" and s.cls() == STORAGE_VALUE_CLASS)
-    out["storage"] = storage
-    # each th's child-div texts, computed once for all four labels
-    labelled = [(th, {d.string_value() for d in th.elements() if d.tag == "div"}) for th in by_tag.get("th", [])]
-    for field, label in SPEC_LABELS.items():
-        vals = []
-        for th, labels in labelled:
-            if label in labels:
-                for td in _following_siblings(th):
-                    if td.tag == "td":
-                        vals += _all_texts(s for s in td.elements() if s.tag == "span")
-        out[field] = vals
-    anchors = [n for n in root.iter() if n.tag in ("a", "area")]
-    out["links"] = resolve_links([n.attrs.get("href") for n in anchors], base_url)
-    return out
+    by_tag: dict[str, list[tuple[str, Selector]]] = {}
+    for name, selector in fields.items():
+        by_tag.setdefault(selector.tag, []).append((name, selector))
+    found: dict[str, dict[int, _Node]] = {name: {} for name in fields}
+    hrefs, nodes = [], list(parse(html).iter())
+    for node in nodes:
+        for name, selector in by_tag.get(node.tag, ()):
+            found[name].update((n.place, n) for n in selector.found(node))
+        if links and node.tag in ("a", "area"):
+            hrefs.append(node.attrs.get("href"))
+    out = {name: [t for place in sorted(found[name]) for t in found[name][place].texts()] for name in fields}
+    out = {name: texts[:1] if fields[name].first_only else texts for name, texts in out.items()}
+    return out | {"links": resolve_links(hrefs, base_url)} if links else out
 
 
 _URL_SPACE = " \t\n\r\f"
@@ -267,22 +309,23 @@ def resolve_links(hrefs, base_url: str | None) -> list[str]:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@F.pandas_udf(EXTRACT_SCHEMA)
-def _extract_udf(html: pd.Series, url: pd.Series) -> pd.DataFrame:
-    rows = [extract_page(h, u) if isinstance(h, str) else None for h, u in zip(html, url)]
-    data = {f: [r[f] if r is not None else None for r in rows] for f in FIELDS}
-    return pd.DataFrame(data)
+def _parser(fields: dict[str, Selector], links: bool):
+    names = [*fields, "links"] if links else list(fields)
 
+    @F.pandas_udf(StructType([StructField(n, ArrayType(StringType())) for n in names]))
+    def parse_pages(html: pd.Series, url: pd.Series) -> pd.DataFrame:
+        rows = [extract_page(h, u, fields, links) if isinstance(h, str) else None for h, u in zip(html, url)]
+        return pd.DataFrame({n: [r[n] if r is not None else None for r in rows] for n in names})
 
-# Parsing is costly: marked non-deterministic so the optimiser never copies the
-# call into a pushed-down filter and evaluates it twice.
-_extract_udf = _extract_udf.asNondeterministic()
+    # Parsing is costly: marked non-deterministic so the optimiser never copies the
+    # call into a pushed-down filter and evaluates it twice.
+    return parse_pages.asNondeterministic()
 
 
-def extract_fields(html: Column | str, url: Column | str) -> Column:
-    """Struct of match lists (title, price, shipping, condition, storage,
-    brand, product_line, model, ram) and resolved link targets (links) per page;
-    NULL for a NULL page."""
+def extract_fields(html: Column | str, url: Column | str, fields: Mapping[str, Selector] = LISTING_FIELDS,
+                   links: bool = False) -> Column:
+    """Struct with the list of matches of every field per page and, with ``links``,
+    the resolved link targets; NULL for a NULL page."""
     html = F.col(html) if isinstance(html, str) else html
     url = F.col(url) if isinstance(url, str) else url
-    return F.when(html.isNotNull(), _extract_udf(html, url))
+    return F.when(html.isNotNull(), _parser(dict(fields), links)(html, url))

@@ -41,7 +41,7 @@ def seed_urls(settings: DataFrame) -> DataFrame:
 def page_links(pages: DataFrame) -> DataFrame:
     """Distinct absolute http(s) link targets of every page with a body."""
     bodies = pages.where(F.col("html").isNotNull()).select("page_id", "url", "html")
-    parsed = bodies.select("page_id", "url", extract_fields("html", "url").alias("_x"))
+    parsed = bodies.select("page_id", "url", extract_fields("html", "url", {}, links=True).alias("_x"))
     return parsed.select("page_id", "url", F.explode(F.array_distinct("_x.links")).alias("target"))
 
 
@@ -75,9 +75,15 @@ def canonical_key(url: Column | str) -> Column:
     return F.when(has_query, F.concat(base, F.lit("?"), joined)).otherwise(base)
 
 
+def not_products(pages: DataFrame) -> DataFrame:
+    """Fetched pages whose links a crawl follows. Filter before reading links, so
+    that product pages are not parsed for nothing."""
+    return pages.where(~F.col("url").contains(PRODUCT_MARK))
+
+
 def followed_pages(pages: DataFrame) -> DataFrame:
     """Fetched pages that are not product pages, keyed canonically."""
-    return pages.where(~F.col("url").contains(PRODUCT_MARK)).select("page_id", canonical_key("url").alias("key"))
+    return not_products(pages).select("page_id", canonical_key("url").alias("key"))
 
 
 def next_frontier(pages: DataFrame, classified: DataFrame) -> DataFrame:

@@ -480,6 +480,12 @@ def page_spec_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.page_spec_fields(fetched_pages(spark, data_dir))
 
 
+def custom_page_fields(spark: SparkSession, data_dir: str, fields=extract.EXTRA_FIELDS) -> DataFrame:
+    """Fields of the caller's choice from every fetched page: by default the crossed-out
+    price, the price's cents and the detailed model."""
+    return extract.custom_page_fields(fetched_pages(spark, data_dir), fields)
+
+
 def extract_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nine listing fields of each product page, with its id and fetch time."""
     return extract.listing_fields(fetched_pages(spark, data_dir))
@@ -524,13 +530,13 @@ def classify_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_next_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """One crawl hop: classified links of followed pages that no fetched page covers."""
     pages = fetched_pages(spark, data_dir)
-    return links.next_frontier(pages, links.classify_links(links.page_links(pages)))
+    return links.next_frontier(pages, links.classify_links(links.page_links(links.not_products(pages))))
 
 
 def crawl_frontier_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything a crawl from the seed URLs reaches through the fetched pages, with hop counts."""
     workspace.checkpoint_root(spark)
     pages = fetched_pages(spark, data_dir).select("page_id", "url", "html")
-    classified = links.classify_links(links.page_links(pages))
+    classified = links.classify_links(links.page_links(links.not_products(pages)))
     seeds = seed_search_urls(spark, data_dir)
     return links.frontier_closure(seeds, pages.drop("html"), classified)

@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricetrail.functions.html import extract_page
+from pricetrail.functions.html import AfterLabel, Element, TableRow, extract_page
 from pricetrail.operators import extract, links
 
 # A product page made up for the test: decoy price, heading child, a
@@ -152,3 +152,29 @@ def test_rendered_pages_give_back_their_values(**values):
         assert got[field] == ([] if values[field] is None else [values[field]]), field
     assert got["title"] == ([] if values["title"] is None else [values["title"]])
     assert got["condition"] == ([] if values["condition"] is None else [values["condition"] + " | +5 vendidos"])
+
+
+def test_broken_marks_keep_the_rest_of_the_page():
+    for mark in ("<![bad[x]]>", "<![CDATA[x]]>", "<!bad", "<![if !IE]>", "&#" + "9" * 5000 + ";", "</ x>", "<!-->", "<?x>"):
+        got = extract_page(f"<h1>one</h1>{mark}<p></p><h1>two</h1>", URL)["title"]
+        assert got == ["one", "two"], mark
+    assert extract_page("<h1>&#" + "0" * 5000 + "65;</h1>", URL)["title"] == ["A"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["<", ">", "!", "[", "]", "--", "/", "?", "&#", "x", "9", ";", "&", '"', "=", "h1", "div ", "DOCTYPE", "CDATA[", "script", "<!", "</"]), max_size=30))
+def test_no_markup_ends_the_job(parts):
+    assert extract_page("<h1>one</h1>" + "".join(parts), URL)["title"][0] == "one"
+
+
+def test_custom_fields(spark):
+    page = PAGE + """<s><b><span class="andes-money-amount__fraction">2.000,5</span></b><span class="andes-money-amount__fraction"></span></s>
+        <table><tr><th><div>Modelo detallado</div></th><th><div>Modelo detallado</div></th><td><span>N5-Y</span><span>N5-Y</span></td></tr></table>"""
+    pages = spark.createDataFrame([(1, URL, page), (2, URL, "<p>nothing"), (3, URL, None)], "page_id long, url string, html string")
+    rows = lambda df: {(r["page_id"], r["field"]): r["matches"] for r in df.collect()}
+    default = rows(extract.custom_page_fields(pages))
+    assert default == {(1, "list_price"): ["1500000", "20005"], (1, "detailed_model"): ["N5-X", "N5-Y", "N5-Y"]}
+    own = [extract.PageField("detailed_model", TableRow("Modelo detallado")), extract.PageField("line", Element("p"), lambda c: c.substr(1, 4)),
+           extract.PageField("storage", AfterLabel("Memoria", ("span", "ui-pdp-color--BLACK ui-pdp-size--XSMALL ui-pdp-family--SEMIBOLD"), ("div", None)))]
+    got = rows(extract.custom_page_fields(pages, own))
+    assert got[1, "detailed_model"] == default[1, "detailed_model"] and got[1, "storage"] == ["128 GB"] and got[2, "line"] == ["noth"]
