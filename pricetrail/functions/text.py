@@ -45,6 +45,20 @@ def clean_condition(c: Column | str) -> Column:
     return strip_whitespace(F.substring_index(_col(c), "|", 1))
 
 
+def compact_text(c: Column | str) -> Column:
+    """Text in lower case without any whitespace, to compare how things are spelled."""
+    return F.lower(F.regexp_replace(_col(c), f"{_WHITESPACE}+", ""))
+
+
+def query_parameter(url: Column | str, name: str) -> Column:
+    """Value of the first query parameter with this name, as written; '' for one
+    without a value, NULL if there is none. A query ends before any ``#``."""
+    address = F.substring_index(_col(url), "#", 1)
+    query = F.when(address.contains("?"), F.substring(address, F.length(F.substring_index(address, "?", 1)) + 2, 1 << 30))
+    found = F.get(F.filter(F.split(query, "&"), lambda p: (p == name) | p.startswith(f"{name}=")), 0)
+    return F.substring(found, len(name) + 2, 1 << 30)
+
+
 def listing_id(url: Column | str, pattern: str = LISTING_ID_PATTERN) -> Column:
     """First match of the id pattern anywhere in the URL, hyphen kept; NULL if none."""
     return F.regexp_substr(_col(url), F.lit(pattern))

@@ -22,6 +22,11 @@ def project_listing(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS)
 
 
+def typed_price(price: Column | str) -> Column:
+    """Price text as bronze types it: without separators and outer spaces, NULL for junk."""
+    return T.to_int_lenient(T.trim_spaces(T.strip_separators(price)))
+
+
 def bronze_columns(missing_shipping: str = T.FREE) -> dict[str, Column]:
     """Bronze expressions over raw column names, in bronze order.
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.pricing import change_pct
+from pricetrail.operators.clean import typed_price
+from pricetrail.operators.merge import accepted_rows
 from pricetrail.operators.runs import previous_and_newest, reduce_greatest
 
 
@@ -218,3 +220,52 @@ def price_volatility(history: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
     )
     return g.withColumn("spread_pct", change_pct("max_price", "min_price"))
+
+
+#: What a listing's version is made of; its url and previous price are not part of it.
+VERSION_COLUMNS = ["price", "brand", "product_line", "model", "storage", "ram", "condition", "shipping"]
+
+
+def version_history(runs: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Every version of a listing's price and attributes with the time it was valid.
+
+    ``runs`` holds one row per (snapshot_at, listing_id). A version is a stretch of
+    successive state rows with equal values (NULL equals NULL); it starts at its first
+    row's observed_at and ends where the next one starts. Rows that a merge ignores
+    are no state rows, so late ones open no version, and neither does an absence.
+    """
+    w = Window.partitionBy("listing_id").orderBy("_origin", "_run")
+    values = F.struct(*VERSION_COLUMNS)
+    changed = ~values.eqNullSafe(F.lag(values).over(w))
+    starts = accepted_rows(runs, state).withColumn("_changed", changed).where("_changed")
+    return starts.select(
+        "listing_id", F.col("observed_at").alias("valid_from"), F.lead("observed_at").over(w).alias("valid_to"), *VERSION_COLUMNS)
+
+
+def highest_price_before(silver: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each (listing_id, snapshot_at) of ``asked`` the listing's highest price in
+    any earlier run, NULL if it was in none.
+
+    An as-of join without pairs: both sides are reduced to one row per listing and
+    run, put in one sequence per listing, and a running maximum passes along it. At
+    the same time questions come before prices, so a run never answers its own.
+    """
+    questions = asked.select("listing_id", "snapshot_at").distinct().select("*", F.lit(0).alias("kind"), F.lit(None).cast("int").alias("price"))
+    prices = silver.groupBy("listing_id", "snapshot_at").agg(F.max("price").alias("price"))
+    w = Window.partitionBy("listing_id").orderBy("snapshot_at", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sequence = questions.unionByName(prices.withColumn("kind", F.lit(1)))
+    return sequence.withColumn("highest_price", F.max("price").over(w)).where("kind = 0").select("listing_id", "snapshot_at", "highest_price")
+
+
+def discount_check(advertised: DataFrame, silver: DataFrame) -> DataFrame:
+    """Was a page's crossed-out price ever charged before? ``advertised`` holds pages
+    with listing_id, snapshot_at, and price and list_price as text.
+
+    ``genuine`` when the listing cost at least the list price in an earlier run,
+    ``inflated`` when it never did, ``unknown`` without a list price or earlier runs.
+    """
+    pages = advertised.select("page_id", "listing_id", "snapshot_at", typed_price("price").alias("price"), typed_price("list_price").alias("list_price"))
+    verdict = (F.when(F.col("list_price").isNull() | F.col("highest_price").isNull(), "unknown")
+               .when(F.col("highest_price") >= F.col("list_price"), "genuine").otherwise("inflated"))
+    return pages.join(highest_price_before(silver, pages), ["listing_id", "snapshot_at"]).select(
+        *pages.columns, "highest_price", verdict.alias("verdict"))

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.text import fingerprint
-from pricetrail.operators import clean, extract, history, links, merge, report, runs, stats
+from pricetrail.operators import clean, extract, history, links, merge, offers, report, runs, stats
 from pricetrail.plans import pipeline as P
-from pricetrail.plans import standing
+from pricetrail.plans import recovery, standing
 from pricetrail.schemas import (
     BRONZE_SCHEMA,
     RAW_COLUMNS,
@@ -154,6 +154,15 @@ def merge_run_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.merge_state(spark, _newest_silver(spark, data_dir), listing_state(spark, data_dir), lake)
 
 
+def merge_despite_failed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges every source's newest snapshot into the state but those of failed
+    sources, and says for each source what it changed or why it failed."""
+    lake = _lake(spark)
+    newest, pairs = P.newest_raw_and_pairs(raw_listings(spark, data_dir))
+    L.write_snapshots(newest, lake.raw)
+    return recovery.merge_sound_sources(spark, pairs, listing_state(spark, data_dir), lake)
+
+
 def merge_run_unconditional(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unconditional merge: every batch id found in the state is updated,
     whatever its time."""
@@ -296,6 +305,14 @@ def top_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.top_price_drops(_report_rows_after_replay(spark, data_dir))
 
 
+def rebuild_report_from_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every run rebuilt from its fetched pages, through raw and silver snapshots and
+    the gold tables to the report."""
+    lake = P.Lake(root) if root else _lake(spark)
+    return recovery.rebuild_from_pages(spark, fetched_pages(spark, data_dir), listing_state(spark, data_dir),
+                                       listing_registry(spark, data_dir), lake)
+
+
 # --- history analyses -------------------------------------------------------------
 
 
@@ -329,6 +346,17 @@ def snapshot_diff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_diff_counts(raw_listings(spark, data_dir), silver_rows(spark, data_dir))
 
 
+def listing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each listing's price and attributes, with the time it was valid."""
+    return history.version_history(run_batches(spark, data_dir), listing_state(spark, data_dir))
+
+
+def advertised_discount_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product page that shows a crossed-out price, whether the listing ever cost that much."""
+    pages = extract.listing_fields(fetched_pages(spark, data_dir), list_price=extract.LIST_PRICE)
+    return history.discount_check(pages.where(F.col("list_price").isNotNull()), silver_rows(spark, data_dir))
+
+
 def listing_reappearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings that vanished for one or more runs and came back, with the gap
     and the price change across it."""
@@ -403,6 +431,16 @@ def shipping_mix_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.shipping_mix(silver_rows(spark, data_dir))
 
 
+def best_offer_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest current listing of each phone, and the phone's median price."""
+    return offers.best_offer_per_phone(runs.merge_batch(_newest_silver(spark, data_dir)))
+
+
+def seller_offers_on_catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the offers under each shared catalog id, with the id's price range."""
+    return offers.seller_offers(silver_rows(spark, data_dir))
+
+
 # --- raw history migration ----------------------------------------------------------
 
 
