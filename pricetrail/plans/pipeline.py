@@ -84,10 +84,13 @@ class Lake:
         names = sorted(n for n in workspace.list_files(spark, folder) if n.endswith(".json") and not n.startswith("."))
         return [json.loads(workspace.read_text(spark, f"{folder}/{n}")) for n in names]
 
-    def current_versions(self, spark: SparkSession) -> dict[str, int]:
+    def last_publication(self, spark: SparkSession) -> dict:
         folder = f"{self.root}/published"
         names = [n for n in workspace.list_files(spark, folder) if n.endswith(".json") and not n.startswith(".")]
-        return json.loads(workspace.read_text(spark, f"{folder}/{max(names)}"))["versions"] if names else {}
+        return json.loads(workspace.read_text(spark, f"{folder}/{max(names)}")) if names else {"versions": {}}
+
+    def current_versions(self, spark: SparkSession) -> dict[str, int]:
+        return self.last_publication(spark)["versions"]
 
     def publish(self, spark: SparkSession, versions: dict[str, int], **notes) -> None:
         """Makes the given versions current, all at once; other tables keep theirs."""

@@ -65,10 +65,11 @@ def _change_pct(price: str, previous: str) -> str:
     return f"CAST(round(CAST(CAST({raw} AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)"
 
 
-def _replay(batches: str, with_state: bool) -> str:
+def _replay(batches: str, with_state: bool, final: str = "") -> str:
     """State after merging each run of ``batches`` in order, one run per step
     of a recursive query. Every id that will ever exist is carried from step 0
-    with a ``present`` flag, so each step is a single left join."""
+    with a ``present`` flag, so each step is a single left join. ``final`` is a
+    query over all steps ``st`` to return instead of the last state."""
     state_ids = "SELECT listing_id FROM listing_state UNION " if with_state else ""
     start_state = (
         f"LEFT JOIN listing_state s USING (listing_id)" if with_state
@@ -99,8 +100,7 @@ st(k, present, listing_id, previous_price, {', '.join(_TRACKED)}) AS (
   FROM st LEFT JOIN b ON b.listing_id = st.listing_id AND b.k = st.k + 1
   WHERE st.k < (SELECT coalesce(max(k), 0) FROM runs)
 )
-SELECT {_STATE_COLS} FROM st
-WHERE present AND k = (SELECT coalesce(max(k), 0) FROM runs)
+{final or f"SELECT {_STATE_COLS} FROM st WHERE present AND k = (SELECT coalesce(max(k), 0) FROM runs)"}
 """
 
 
@@ -456,6 +456,56 @@ SELECT listing_id, count(*) AS runs_seen,
 FROM ({PRICE_HISTORY}) h GROUP BY listing_id
 """
 
+# A version is told apart from the one before by its values' text.
+_VERSION = "price, brand, product_line, model, storage, ram, condition, shipping"
+LISTING_VERSION_HISTORY = _replay(RUN_BATCHES, True, final=f"""
+SELECT listing_id, valid_from, lead(valid_from) OVER (PARTITION BY listing_id ORDER BY k) AS valid_to, {_VERSION}
+FROM (SELECT *, observed_at AS valid_from,
+             lag(CAST(row({_VERSION}) AS VARCHAR)) OVER (PARTITION BY listing_id ORDER BY k) AS before
+      FROM st WHERE present)
+WHERE before IS DISTINCT FROM CAST(row({_VERSION}) AS VARCHAR)
+""")
+
+DAILY_RUNS_ON_STANDING_LAKE = _replay(RUN_BATCHES, True, final="""
+SELECT snapshot_at,
+       count(*) FILTER (WHERE present AND NOT was_present) AS inserted,
+       count(*) FILTER (WHERE was_present AND observed_at > was_observed_at) AS updated,
+       count(*) FILTER (WHERE present) AS state_rows,
+       count(*) FILTER (WHERE present) + (SELECT count(*) FROM listing_registry r WHERE NOT EXISTS (
+           SELECT 1 FROM st s WHERE s.k = q.k AND s.present AND s.listing_id = r.listing_id)) AS registry_rows,
+       count(*) FILTER (WHERE present AND previous_price IS NULL) AS new_rows,
+       count(*) FILTER (WHERE present AND previous_price <> price) AS changed_rows
+FROM (SELECT *, lag(present) OVER w AS was_present, lag(observed_at) OVER w AS was_observed_at
+      FROM st WINDOW w AS (PARTITION BY listing_id ORDER BY k)) q JOIN runs USING (k)
+GROUP BY snapshot_at, k
+""")
+
+_SPACES = "'[\\s\\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0B}]+'"
+_SPELLED = ", ".join(f"lower(regexp_replace({c}, {_SPACES}, '', 'g')) AS {c}" for c in ("brand", "model", "storage", "condition"))
+BEST_OFFER_PER_PHONE = f"""
+SELECT brand, model, storage, condition, count(*) AS listings,
+       list_sort(list(price))[CAST(ceil(count(*) / 2.0) AS BIGINT)] AS median_price,
+       min(price) AS lowest_price, arg_min(listing_id, (price, listing_id)) AS listing_id, arg_min(url, (price, listing_id)) AS url
+FROM (SELECT * REPLACE (CASE WHEN starts_with(model, brand) THEN substr(model, length(brand) + 1) ELSE model END AS model)
+      FROM (SELECT listing_id, url, price, {_SPELLED} FROM ({_MERGE_BATCH}) b))
+WHERE brand <> '' AND model <> '' AND storage <> '' AND condition <> '' AND price > 0
+GROUP BY brand, model, storage, condition
+"""
+
+_QUERY = "string_split(regexp_extract(url, '^[^?#]*[?]([^#]*)', 1), '&')"
+SELLER_OFFERS_ON_CATALOG_PAGES = f"""
+SELECT snapshot_at, catalog_id, offer_id, seller, price,
+       min(price) OVER (PARTITION BY snapshot_at, catalog_id) AS min_price, max(price) OVER (PARTITION BY snapshot_at, catalog_id) AS max_price
+FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_at, catalog_id, offer_id
+             ORDER BY observed_at DESC NULLS LAST, fingerprint DESC NULLS LAST, url DESC, source DESC NULLS LAST, title DESC, price DESC) AS rn
+      FROM (SELECT *, regexp_extract(url, '/p/(MLA-?[0-9]+)', 1) AS catalog_id,
+                   substr(list_filter({_QUERY}, lambda p: starts_with(p, 'item='))[1], 6) AS offer_id,
+                   nullif(regexp_extract(list_filter({_QUERY}, lambda p: starts_with(p, 'pdp_filters='))[1], 'seller_([0-9]+)', 1), '') AS seller
+            FROM ({SILVER_ROWS}) s)
+      WHERE catalog_id <> '' AND offer_id <> '')
+WHERE rn = 1
+"""
+
 # Query name -> reference SQL, for every job whose result SQL can state.
 QUERIES = {
     "raw_to_bronze": RAW_TO_BRONZE,
@@ -507,4 +557,8 @@ QUERIES = {
     "price_drop_alerts": PRICE_DROP_ALERTS,
     "source_overlap": SOURCE_OVERLAP,
     "listing_price_volatility": LISTING_PRICE_VOLATILITY,
+    "listing_version_history": LISTING_VERSION_HISTORY,
+    "daily_runs_on_standing_lake": DAILY_RUNS_ON_STANDING_LAKE,
+    "best_offer_per_phone": BEST_OFFER_PER_PHONE,
+    "seller_offers_on_catalog_pages": SELLER_OFFERS_ON_CATALOG_PAGES,
 }

@@ -25,9 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name shared storage for jobs that write tables")
 
 
+def new_folder(parent: str) -> str:
+    """The name of a folder below ``parent`` that does not exist yet."""
+    return f"{parent}/{uuid.uuid4().hex[:12]}"
+
+
 def new_lake(spark: SparkSession, label: str = "lake") -> str:
     """A fresh, empty folder under the checkpoint directory for one job run."""
-    return f"{checkpoint_root(spark)}/pricetrail/{label}-{uuid.uuid4().hex[:12]}"
+    return new_folder(f"{checkpoint_root(spark)}/pricetrail/{label}")
 
 
 def _fs(spark: SparkSession, path: str):
