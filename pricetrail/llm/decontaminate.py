@@ -98,7 +98,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         rows = _with_prints(rows, length, gram).withColumn("likely", F.filter(
             F.array_distinct("prints"), lambda p: bloom.may_contain(F.col("listed"), p, n_words)))
         starts = F.filter(F.sequence(F.lit(0), F.size("prints") - 1),
-                          lambda i: F.array_contains("likely", F.get("prints", i)))
+                          lambda i: bloom.may_contain(F.col("listed"), F.get("prints", i), n_words))
         rows = rows.withColumn("found", F.when(F.size("likely") > 0, F.concat(
             "found", _passages(length, starts))).otherwise(F.col("found")))
     rows = rows.select("doc_id", "text_key", F.size("words").alias("n_words"), F.posexplode_outer("found").alias("nth", "w"))

@@ -35,12 +35,11 @@ def cut_into_pieces(docs: DataFrame, ranks_file: str, end_id: int, capacity: int
     of at most `capacity` ids; ids are little-endian unsigned 32-bit integers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokens.load(ranks_file)
         for batch in batches:
             out: list[tuple] = []
             size = 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*tokens.token_ids(ranks_file, text.as_py() or ""), end_id], "<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity) if piece else 0

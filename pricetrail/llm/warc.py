@@ -50,8 +50,11 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def build_dictionary(pages: DataFrame, date: str, size: int = 1 << 16, sample: int = 1000, sample_chars: int = 1 << 14) -> bytes:
-    """A dictionary from the heads of at most `sample` records; empty if they are too few."""
-    rows = pages.select("page_id", "url", F.substring("html", 1, sample_chars).alias("html")).orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
+    """A dictionary from the heads of at most `sample` records; empty if they are too few.
+    The records are chosen by id before any text is read."""
+    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).distinct()
+    heads = pages.select("page_id", "url", F.substring("html", 1, sample_chars).alias("html"))
+    rows = heads.join(F.broadcast(chosen), "page_id", "left_semi").limit(sample).collect()
     samples = [record(r["page_id"], r["url"], (r["html"] or "").encode(), "0" * 64, None, date) for r in rows]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()

@@ -1,4 +1,5 @@
 import re
+import time
 
 from pricetrail.llm.decontaminate import find_contamination
 from pricetrail.sources.tables import read_input
@@ -67,3 +68,16 @@ def test_empty_tables(spark):
     row = find_contamination(docs, items).first()
     assert (row["n_words"], row["n_hit"], row["contaminated"]) == (2, 0, False)
     assert find_contamination(docs.limit(0), items).count() == 0
+
+
+def test_a_long_contaminated_text_takes_linear_time(spark):
+    """Made up: a text that is a benchmark item over and over."""
+    item = " ".join(f"word{i}" for i in range(40))
+    took = []
+    for times in (1000, 8000):
+        docs = spark.createDataFrame([(1, " ".join([item] * times))], "doc_id long, text string")
+        start = time.perf_counter()
+        row = find_contamination(docs, spark.createDataFrame([("a", item)], "item_id string, text string")).first()
+        took.append(time.perf_counter() - start)
+        assert row["n_hit"] == row["n_words"] == 40 * times
+    assert took[1] < 8 * took[0] + 10

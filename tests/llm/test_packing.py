@@ -74,3 +74,8 @@ def test_rounds_match_best_fit_piece_by_piece(seed):
     ends = [(r.first + n // r.each) for i, r in enumerate(plan.itertuples()) for n in range(
         (plan["rank"][i + 1] if i + 1 < len(plan) and plan["length"][i + 1] == r.length else counts[r.length]) - r.rank)]
     assert len(ends) == 300 and len(set(ends)) == len(gaps)
+
+
+def test_a_text_of_white_space_alone(spark):
+    docs = spark.createDataFrame([(1, " " * 2_000_000), (2, "a" + "\n" * 1_300_000), (3, "b")], "doc_id long, text string")
+    check(docs, 1024)
