@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.pricing import change_pct
-from pricetrail.operators.clean import typed_price
+from pricetrail.operators.clean import to_silver, typed_price
 from pricetrail.operators.merge import accepted_rows
-from pricetrail.operators.runs import previous_and_newest, reduce_greatest
+from pricetrail.operators.runs import previous_and_newest, reduce_greatest, snapshot_filter
 
 
 def price_history(batches: DataFrame) -> DataFrame:
@@ -56,52 +56,50 @@ def presence_spans(history: DataFrame, last_run) -> DataFrame:
     return spans.withColumn("in_last_run", F.coalesce(F.col("last_seen") == last_run, F.lit(False)))
 
 
-def _source_prices(silver: DataFrame, snaps: DataFrame, which: str) -> DataFrame:
-    """Per (source, listing_id): the price of the greatest silver row at the
-    source's ``which`` snapshot, by (observed_at, fingerprint, url)."""
-    picked = silver.join(
-        snaps.select("source", F.col(which).alias("snapshot_at")).where(F.col("snapshot_at").isNotNull()),
-        ["source", "snapshot_at"], "left_semi",
-    )
-    one = reduce_greatest(
-        picked.select("source", "snapshot_at", "listing_id", "observed_at", "fingerprint", "url", "price"),
-        ["source", "listing_id"], ("observed_at", "fingerprint", "url"),
-    )
-    return one.select("source", "listing_id", "snapshot_at", "price")
-
+def _last_two_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each source's newest and previous snapshot time, and per (source, listing_id)
+    what the source showed at both: ``newest`` and ``previous`` hold the price and time
+    of the greatest silver row by (observed_at, fingerprint, url), or are NULL.
 
-def delisted_since_last_run(raw: DataFrame, silver: DataFrame) -> DataFrame:
+    The times, one row per source, are collected and become a literal filter, so one
+    scan reads the two snapshots alone and one aggregation compares them.
+    """
+    times = [r for r in previous_and_newest(raw).select(
+        "source", F.unix_micros("newest_snapshot_at").alias("newest"), F.unix_micros("previous_snapshot_at").alias("previous")).collect()]
+    newest = [(r["source"], r["newest"]) for r in times]
+    previous = [(r["source"], r["previous"]) for r in times if r["previous"] is not None]
+    rows = to_silver(raw.where(snapshot_filter(newest + previous)))
+    row = F.struct("observed_at", "fingerprint", "url", "price", "snapshot_at")
+    is_newest = snapshot_filter([(source.strip(" "), us) for source, us in newest])  # silver trims names
+    shown = rows.groupBy("source", "listing_id").agg(
+        F.max(F.when(is_newest, row)).alias("newest"), F.max(F.when(~is_newest, row)).alias("previous"))
+    snaps = raw.sparkSession.createDataFrame([(s.strip(" "), n, p) for s, n, p in times], "source string, newest bigint, previous bigint")
+    return snaps.select("source", F.timestamp_micros("previous").alias("previous_snapshot_at"),
+                        F.timestamp_micros("newest").alias("newest_snapshot_at")), shown
+
+
+def delisted_since_last_run(raw: DataFrame) -> DataFrame:
     """Per source, listings in its previous snapshot but not in its newest."""
-    snaps = previous_and_newest(raw)
-    prev = _source_prices(silver, snaps, "previous_snapshot_at")
-    newest = _source_prices(silver, snaps, "newest_snapshot_at").select("source", "listing_id")
-    return prev.join(newest, ["source", "listing_id"], "left_anti").select(
-        "source", "listing_id", F.col("snapshot_at").alias("previous_snapshot_at"), F.col("price").alias("last_price")
-    )
+    _, shown = _last_two_snapshots(raw)
+    return shown.where("newest is null").select(
+        "source", "listing_id", F.col("previous.snapshot_at").alias("previous_snapshot_at"), F.col("previous.price").alias("last_price"))
 
 
-def new_since_last_run(raw: DataFrame, silver: DataFrame) -> DataFrame:
+def new_since_last_run(raw: DataFrame) -> DataFrame:
     """Per source, listings in its newest snapshot but not in its previous."""
-    snaps = previous_and_newest(raw)
-    newest = _source_prices(silver, snaps, "newest_snapshot_at")
-    prev = _source_prices(silver, snaps, "previous_snapshot_at").select("source", "listing_id")
-    return newest.join(prev, ["source", "listing_id"], "left_anti").select("source", "listing_id", "snapshot_at", "price")
+    _, shown = _last_two_snapshots(raw)
+    return shown.where("previous is null").select("source", "listing_id", "newest.snapshot_at", "newest.price")
 
 
-def snapshot_diff_counts(raw: DataFrame, silver: DataFrame) -> DataFrame:
+def snapshot_diff_counts(raw: DataFrame) -> DataFrame:
     """Per source with two or more snapshots: listings added, removed,
     repriced and unchanged between its previous and newest snapshot."""
-    snaps = previous_and_newest(raw).where(F.col("previous_snapshot_at").isNotNull())
-    prev = _source_prices(silver, snaps, "previous_snapshot_at").select("source", "listing_id", F.col("price").alias("p0"))
-    newest = _source_prices(silver, snaps, "newest_snapshot_at").select("source", "listing_id", F.col("price").alias("p1"))
-    both = prev.join(newest, ["source", "listing_id"], "full_outer")
-    counts = both.groupBy("source").agg(
-        F.count_if(F.col("p0").isNull()).alias("added"),
-        F.count_if(F.col("p1").isNull()).alias("removed"),
-        F.count_if(F.col("p0").isNotNull() & F.col("p1").isNotNull() & (F.col("p0") != F.col("p1"))).alias("repriced"),
-        F.count_if(F.col("p0").isNotNull() & F.col("p1").isNotNull() & (F.col("p0") == F.col("p1"))).alias("unchanged"),
-    )
-    return snaps.join(counts, "source", "left").select(
+    snaps, shown = _last_two_snapshots(raw)
+    before, now = F.col("previous.price"), F.col("newest.price")
+    counts = shown.groupBy("source").agg(
+        F.count_if(before.isNull()).alias("added"), F.count_if(now.isNull()).alias("removed"),
+        F.count_if(before != now).alias("repriced"), F.count_if(before == now).alias("unchanged"))
+    return snaps.where("previous_snapshot_at is not null").join(counts, "source", "left").select(
         "source", "previous_snapshot_at", "newest_snapshot_at",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("added", "removed", "repriced", "unchanged")],
     )

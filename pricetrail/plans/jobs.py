@@ -333,17 +333,17 @@ def listing_presence_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delisted_since_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, listings of its previous snapshot missing from its newest one."""
-    return history.delisted_since_last_run(raw_listings(spark, data_dir), silver_rows(spark, data_dir))
+    return history.delisted_since_last_run(raw_listings(spark, data_dir))
 
 
 def new_since_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, listings of its newest snapshot missing from its previous one."""
-    return history.new_since_last_run(raw_listings(spark, data_dir), silver_rows(spark, data_dir))
+    return history.new_since_last_run(raw_listings(spark, data_dir))
 
 
 def snapshot_diff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, listings added, removed, repriced and unchanged between its last two snapshots."""
-    return history.snapshot_diff_counts(raw_listings(spark, data_dir), silver_rows(spark, data_dir))
+    return history.snapshot_diff_counts(raw_listings(spark, data_dir))
 
 
 def listing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

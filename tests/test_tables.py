@@ -184,6 +184,48 @@ def test_sources_with_quotes_and_spaces_keep_their_rows(spark, sf0001):
     assert {r["source"] for r in silver.select("source").distinct().collect()} == {"acme", "o'neil"}
 
 
+@pytest.fixture
+def named_lake(spark, sf0001):
+    """Input tables whose busiest source has a name that folder names escape."""
+    folder = workspace.new_lake(spark, "named")
+    raw = jobs.raw_listings(spark, sf0001).withColumn("source", F.expr("if(source = 'zentro', \"o'neil: a/b\", source)"))
+    raw.write.parquet(f"{folder}/raw_listings.parquet")
+    return folder
+
+
+def test_retention_finds_escaped_folders(spark, named_lake):
+    raw = jobs.raw_listings(spark, named_lake)
+    last = raw.agg(F.max("snapshot_at")).first()[0]
+    newest = raw.groupBy("source").agg(F.max("snapshot_at").alias("newest"))
+    want = raw.join(newest, "source").where((F.col("snapshot_at") >= F.lit(last - dt.timedelta(days=7))) | (F.col("snapshot_at") == F.col("newest")))
+    assert jobs.retain_recent_snapshots(spark, named_lake).count() == want.count() < raw.count()
+
+
+def test_rededupe_leaves_one_row_for_an_item_under_two_sources(spark):
+    """All rows of zeta are copies of acme's, so its snapshot is left without rows."""
+    folder = workspace.new_lake(spark, "copies")
+    raw_rows(spark, "zeta", 1, 2).union(raw_rows(spark, "acme", 1, 3)).write.parquet(f"{folder}/raw_listings.parquet")
+    rows = jobs.rededupe_raw_history(spark, folder).collect()
+    assert sorted((r["listing_id"], r["source"]) for r in rows) == [("MLA0", "acme"), ("MLA1", "acme"), ("MLA2", "acme")]
+
+
+def test_run_audit_counts_zeros(spark):
+    folder = workspace.new_lake(spark, "audit")
+    junk = raw_rows(spark, "zeta", 2, 2).withColumn("price", F.lit("Consultar"))
+    raw_rows(spark, "acme", 1, 3).union(raw_rows(spark, "acme", 2, 1)).union(junk).write.parquet(f"{folder}/raw_listings.parquet")
+    rows = jobs.run_audit(spark, folder).collect()
+    assert sorted((r["snapshot_at"].day, r["source"], r["stage"], r["row_count"]) for r in rows) == [
+        (1, "acme", "bronze", 3), (1, "acme", "raw", 3), (1, "acme", "silver", 3), (2, "acme", "bronze", 1), (2, "acme", "raw", 1), (2, "acme", "silver", 1),
+        (2, "zeta", "bronze", 2), (2, "zeta", "raw", 2), (2, "zeta", "silver", 0)]
+    assert {r["level"] for r in rows} == {"INFO"}
+
+
+def test_snapshots_are_compared_in_one_filtered_scan(spark, sf0001):
+    for job in (jobs.delisted_since_last_run, jobs.new_since_last_run, jobs.snapshot_diff_counts):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1 and "In(snapshot_at" in plan
+
+
 def test_skew_safe_plans(spark, sf0001):
     """A listing or brand holding a large share of rows is reduced before any
     shuffle: one-row-per-key reductions aggregate partially, and top-k per
