@@ -197,7 +197,12 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return common * 100 >= (len(a) + len(b) - common) * percent
 
 
-def _across_components(buckets: DataFrame, percent: int, exact: bool, block: int = 1024) -> DataFrame:
+#: Most classes of a bucket that answer, and that ask, in one group.
+ANSWERING = 1024
+ASKING = 8192
+
+
+def _across_components(buckets: DataFrame, percent: int, exact: bool) -> DataFrame:
     """Looks for similar classes with different labels in each bucket.
 
     Returns (a, b): with `exact`, labels that a pair of similar full sets connects;
@@ -206,14 +211,19 @@ def _across_components(buckets: DataFrame, percent: int, exact: bool, block: int
     so a block returns fewer rows than it has.
 
     Classes of a bucket's most common label are not compared with each other, so all
-    others ask and everyone answers. Answers come in blocks of a bounded size.
+    others ask and everyone answers. Both come in blocks of a bounded size, and every
+    block that asks meets every block that answers.
     """
     counts = buckets.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-    common = counts.groupBy("bucket").agg(F.max(F.struct("n", "label"))["label"].alias("common"), F.ceil(F.sum("n") / block).alias("blocks"))
+    common = counts.groupBy("bucket").agg(
+        F.max(F.struct("n", "label"))["label"].alias("common"), F.ceil(F.sum("n") / ANSWERING).alias("blocks"),
+        F.greatest(F.lit(1), F.ceil((F.sum("n") - F.max("n")) / ASKING)).alias("asking_blocks"))
     rows = buckets.join(common, "bucket")
     data = ["set_id", "label", "sketch", "shingles"]
-    answers = rows.select("bucket", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"), *data)
-    asking = rows.where("label != common").select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), *data)
+    each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    own = lambda blocks: F.pmod(F.xxhash64("set_id"), blocks)
+    answers = rows.select("bucket", own("blocks").alias("block"), each("asking_blocks").alias("asking_block"), *data)
+    asking = rows.where("label != common").select("bucket", each("blocks").alias("block"), own("asking_blocks").alias("asking_block"), *data)
     asking = asking.toDF(*asking.columns)  # columns of its own, as both sides come from one table
     share = percent / 100
 
@@ -241,7 +251,7 @@ def _across_components(buckets: DataFrame, percent: int, exact: bool, block: int
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
-    keys = ["bucket", "block"]
+    keys = ["bucket", "block", "asking_block"]
     return asking.groupBy(*keys).cogroup(answers.groupBy(*keys)).applyInArrow(compare, "a binary, b binary")
 
 

@@ -2,7 +2,9 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 
+from pricetrail.llm import near_duplicates
 from pricetrail.llm.near_duplicates import _sets, group_near_duplicates, signature
 from pricetrail.sources.tables import read_input
 
@@ -74,8 +76,12 @@ def test_chains_and_large_groups(spark):
     check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4)
 
 
-def test_pairs_that_no_leader_connects(spark):
-    """Many pairs in one bucket, where most classes are compared with others than their like."""
+@pytest.mark.parametrize("answering, asking", [(near_duplicates.ANSWERING, near_duplicates.ASKING), (60, 70)])
+def test_pairs_that_no_leader_connects(spark, monkeypatch, answering, asking):
+    """Many pairs in one bucket, where most classes are compared with others than their
+    like; with small blocks too, so that a bucket is cut on both sides."""
+    monkeypatch.setattr(near_duplicates, "ANSWERING", answering)
+    monkeypatch.setattr(near_duplicates, "ASKING", asking)
     words = [f"w{i}" for i in range(20_000)]
     least = {w: signature(s, 1)[0] for w, s in zip(words, _sets(pa.array(words), 1))}
     words.sort(key=least.get)
