@@ -50,6 +50,11 @@ def compact_text(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(_col(c), f"{_WHITESPACE}+", ""))
 
 
+def words(c: Column | str) -> Column:
+    """The parts of a text between whitespace, in lower case; NULL for NULL."""
+    return F.filter(F.split(F.lower(_col(c)), f"{_WHITESPACE}+"), lambda w: w != "")
+
+
 def query_parameter(url: Column | str, name: str) -> Column:
     """Value of the first query parameter with this name, as written; '' for one
     without a value, NULL if there is none. A query ends before any ``#``."""
@@ -64,6 +69,17 @@ def listing_id(url: Column | str, pattern: str = LISTING_ID_PATTERN) -> Column:
     return F.regexp_substr(_col(url), F.lit(pattern))
 
 
+def without_hyphen(lid: Column | str) -> Column:
+    """'MLA-123' as 'MLA123'; other ids unchanged."""
+    return F.regexp_replace(_col(lid), r"^MLA-([0-9]+)\z", "MLA$1")
+
+
+def without_cents(price: Column | str) -> Column:
+    """Price text without outer spaces and without a decimal mark and one or two
+    digits at its end; three digits are thousands and stay."""
+    return F.regexp_replace(trim_spaces(price), r"[.,][0-9]{1,2}\z", "")
+
+
 def fingerprint(title: Column | str, price: Column | str, lid: Column | str) -> Column:
     """Lower-case hex SHA-256 of ``title|price|id`` in UTF-8, NULL parts as ''."""
     parts = [F.coalesce(_col(x), F.lit("")) for x in (title, price, lid)]

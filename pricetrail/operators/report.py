@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.pricing import change_pct, change_status, price_trend
 
 
+def is_changed_or_new() -> Column:
+    """Whether a state row's previous price is NULL or differs from the price."""
+    return F.col("previous_price").isNull() | (F.col("previous_price") != F.col("price"))
+
+
 def changed_or_new(state: DataFrame) -> DataFrame:
-    """State rows whose previous price is NULL or differs from the price."""
-    return state.where(F.col("previous_price").isNull() | (F.col("previous_price") != F.col("price")))
+    """State rows that are new or were repriced at their last merge."""
+    return state.where(is_changed_or_new())
 
 
 def price_updates(state: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.text import fingerprint
-from pricetrail.operators import clean, extract, history, links, merge, offers, report, runs, stats
+from pricetrail.operators import clean, extract, history, links, merge, offers, price_index, report, runs, stats
 from pricetrail.plans import pipeline as P
 from pricetrail.plans import recovery, standing
 from pricetrail.schemas import (
@@ -163,6 +163,12 @@ def merge_despite_failed_sources(spark: SparkSession, data_dir: str) -> DataFram
     return recovery.merge_sound_sources(spark, pairs, listing_state(spark, data_dir), lake)
 
 
+def correct_false_report_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces state and report by ones in which an id's hyphen and a price's cents
+    make no difference, and returns the report entries that were false."""
+    return recovery.correct_report(spark, raw_listings(spark, data_dir), listing_state(spark, data_dir), _lake(spark))
+
+
 def merge_run_unconditional(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unconditional merge: every batch id found in the state is updated,
     whatever its time."""
@@ -436,6 +442,23 @@ def best_offer_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.best_offer_per_phone(runs.merge_batch(_newest_silver(spark, data_dir)))
 
 
+def best_value_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A buyer's shortlist: current listings that no other beats on price, storage and RAM together."""
+    batch = runs.merge_batch(_newest_silver(spark, data_dir))
+    columns = ["listing_id", "condition", "brand", "model", "storage_gb", "ram_gb", "price", "url"]
+    return offers.best_value_offers(batch).select(*columns)
+
+
+def phones_from_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phone that each listing without a brand or model names in its title."""
+    return offers.phones_from_titles(run_batches(spark, data_dir, ["brand", "model"]), silver_rows(spark, data_dir))
+
+
+def phone_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each brand's prices moved from run to run, whichever listings came, went or missed runs."""
+    return price_index.phone_price_index(run_batches(spark, data_dir, ["brand", "price"]))
+
+
 def seller_offers_on_catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the offers under each shared catalog id, with the id's price range."""
     return offers.seller_offers(silver_rows(spark, data_dir))

@@ -1,12 +1,13 @@
 """Jobs that bring the gold tables up to date when something went wrong: merging
-the sources that are sound while others failed, and rebuilding all from the pages."""
+the sources that are sound while others failed, rebuilding all from the pages, and
+mending a report that took spellings for changes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.functions.text import fingerprint
+from pricetrail.functions.text import fingerprint, without_cents, without_hyphen
 from pricetrail.operators import clean, extract, merge, report, runs
 from pricetrail.plans.pipeline import Edition, Lake, append_audit, stamp
 from pricetrail.schemas import BRONZE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, REGISTRY_REQUIRED, STATE_COLUMNS, STATE_REQUIRED
@@ -107,10 +108,53 @@ def rebuild_from_pages(spark: SparkSession, pages: DataFrame, start_state: DataF
     L.replace_snapshots(raw, lake.raw, L.snapshot_folders(spark, lake.raw))
     L.replace_snapshots(clean.to_silver(raw), lake.silver, L.snapshot_folders(spark, lake.silver), sort_key="listing_id")
     silver = L.read_snapshots(spark, lake.silver, BRONZE_SCHEMA).drop("snapshot")
+    return rebuild_gold(spark, silver, start_state, start_registry, lake).orderBy("status", "listing_id")
+
+
+def rebuild_gold(spark: SparkSession, silver: DataFrame, start_state: DataFrame | None, start_registry: DataFrame, lake: Lake) -> DataFrame:
+    """Replays every run of ``silver`` from the start tables (no state: from nothing) into
+    a new state, registry and report, published together. Returns the report's rows."""
     gold = Edition(spark, lake)
     replayed = merge.replay_runs(runs.run_batches(silver), start_state).select(*STATE_COLUMNS)
     state = gold.write("listings", merge.enforce_not_null(replayed, STATE_REQUIRED, "listings"))
     gold.write("listing_ids", merge.enforce_not_null(merge.upsert_ids(start_registry, state), REGISTRY_REQUIRED, "listing_ids"))
     rows = gold.write("price_updates", report.report_rows(state))
     gold.publish()
-    return rows.orderBy("status", "listing_id")
+    return rows
+
+
+def mended_history(raw: DataFrame) -> DataFrame:
+    """Silver rows in which an id's hyphen and a price's cents make no difference."""
+    silver = clean.to_silver(raw.withColumn("price", without_cents("price")))
+    return silver.withColumn("listing_id", without_hyphen("listing_id"))
+
+
+def mended_state(state: DataFrame) -> DataFrame:
+    """The state with one row for both spellings of an id: the later one by
+    observed_at, in ties the one that had no hyphen."""
+    spelled = state.withColumn("_plain", ~F.col("listing_id").startswith("MLA-")).withColumn("listing_id", without_hyphen("listing_id"))
+    return runs.reduce_greatest(spelled, ["listing_id"], ("observed_at", "_plain")).drop("_plain")
+
+
+def correct_report(spark: SparkSession, raw: DataFrame, start_state: DataFrame, lake: Lake) -> DataFrame:
+    """Replaces state and report by ones that two faults no longer distort, and returns
+    the entries of the uncorrected report that were false.
+
+    A hyphen that comes and goes in an id made a known listing look new, and cents read
+    as pesos made its price jump. An entry is false when the corrected report has none
+    with the same id, previous price and price; the corrected state's prices stand
+    beside it, NULL if it does not know the listing.
+    """
+    faulty = report.report_rows(merge.replay_runs(runs.run_batches(clean.to_silver(raw)), start_state))
+    gold = Edition(spark, lake)
+    replayed = merge.replay_runs(runs.run_batches(mended_history(raw)), mended_state(start_state)).select(*STATE_COLUMNS)
+    state = gold.write("listings", merge.enforce_not_null(replayed, STATE_REQUIRED, "listings"))
+    gold.write("price_updates", report.report_rows(state))
+    gold.publish()
+    # The report holds the state's changed and new rows, so one join with the state tells both.
+    right = state.select(F.col("listing_id").alias("mended_id"), F.col("previous_price").alias("mended_previous_price"),
+                         F.col("price").alias("mended_price"), report.is_changed_or_new().alias("_reported"))
+    entries = faulty.select("listing_id", "previous_price", "price", without_hyphen("listing_id").alias("mended_id"))
+    same = F.col("_reported") & F.col("previous_price").eqNullSafe(F.col("mended_previous_price")) & (F.col("price") == F.col("mended_price"))
+    return entries.join(right, "mended_id", "left").where(~F.coalesce(same, F.lit(False))).select(
+        "listing_id", "previous_price", "price", "mended_id", "mended_previous_price", "mended_price")

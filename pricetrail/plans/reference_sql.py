@@ -506,6 +506,19 @@ FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_at, catalog_id, offer_i
 WHERE rn = 1
 """
 
+_GB = "CAST(regexp_extract({0}, '^[0-9]+') AS INTEGER) * CASE WHEN ends_with({0}, 'tb') THEN 1024 ELSE 1 END"
+BEST_VALUE_OFFERS = f"""
+WITH offers AS (
+  SELECT s.listing_id, s.condition, b.brand, b.model, {_GB.format("s.storage")} AS storage_gb, {_GB.format("s.ram")} AS ram_gb, b.price, b.url
+  FROM ({_MERGE_BATCH}) b JOIN (
+    SELECT listing_id, {", ".join(f"lower(regexp_replace({c}, {_SPACES}, '', 'g')) AS {c}" for c in ("condition", "storage", "ram"))}
+    FROM ({_MERGE_BATCH}) m) s USING (listing_id)
+  WHERE s.condition <> '' AND b.price > 0 AND regexp_full_match(s.storage, '[0-9]{{1,6}}(gb|tb)') AND regexp_full_match(s.ram, '[0-9]{{1,6}}(gb|tb)'))
+SELECT * FROM offers o WHERE NOT EXISTS (
+  SELECT 1 FROM offers x WHERE x.condition = o.condition AND x.price <= o.price AND x.storage_gb >= o.storage_gb AND x.ram_gb >= o.ram_gb
+    AND (x.price < o.price OR x.storage_gb > o.storage_gb OR x.ram_gb > o.ram_gb))
+"""
+
 # Query name -> reference SQL, for every job whose result SQL can state.
 QUERIES = {
     "raw_to_bronze": RAW_TO_BRONZE,
@@ -559,6 +572,7 @@ QUERIES = {
     "listing_price_volatility": LISTING_PRICE_VOLATILITY,
     "listing_version_history": LISTING_VERSION_HISTORY,
     "daily_runs_on_standing_lake": DAILY_RUNS_ON_STANDING_LAKE,
+    "best_value_offers": BEST_VALUE_OFFERS,
     "best_offer_per_phone": BEST_OFFER_PER_PHONE,
     "seller_offers_on_catalog_pages": SELLER_OFFERS_ON_CATALOG_PAGES,
 }
