@@ -172,7 +172,11 @@ def run_ordinals(raw: DataFrame) -> DataFrame:
 
 def reappearances(history: DataFrame, ordinals: DataFrame) -> DataFrame:
     """Listings that were absent from one or more runs and came back: per
-    return, the runs missed in between and the price change across the gap."""
+    return, the runs missed in between and the price change across the gap.
+
+    ``ordinals`` has one row per run, few enough to send to every task; a shuffle by
+    run time would put all rows of a run into one."""
+    ordinals = F.broadcast(ordinals)
     at = ordinals.select("snapshot_at", F.col("run_no").alias("_now"))
     before = ordinals.select(F.col("snapshot_at").alias("previous_snapshot_at"), F.col("run_no").alias("_then"))
     back = history.where(F.col("previous_snapshot_at").isNotNull()).join(at, "snapshot_at").join(before, "previous_snapshot_at")

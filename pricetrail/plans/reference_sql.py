@@ -519,6 +519,46 @@ SELECT * FROM offers o WHERE NOT EXISTS (
     AND (x.price < o.price OR x.storage_gb > o.storage_gb OR x.ram_gb > o.ram_gb))
 """
 
+
+
+def _words(text: str) -> str:
+    return f"list_filter(string_split_regex(lower({text}), {_SPACES}), lambda w: w <> '')"
+
+
+def _padded(words: str) -> str:
+    return f"(' ' || array_to_string({words}, ' ') || ' ')"
+
+
+PHONES_FROM_TITLES = f"""
+WITH spelled AS (SELECT DISTINCT {_words("brand")} AS b, {_words("model")} AS m FROM ({SILVER_ROWS}) s),
+phones AS (
+  SELECT DISTINCT list_concat(b, CASE WHEN m[1:len(b)] = b THEN m[len(b) + 1:] ELSE m END) AS p
+  FROM spelled WHERE len(b) > 0 AND len(m) > 0 AND m <> b),
+unnamed AS (
+  SELECT listing_id, snapshot_at, title, {_padded(_words("title"))} AS t FROM ({RUN_BATCHES}) r
+  WHERE coalesce(len({_words("brand")}), 0) = 0 OR coalesce(len({_words("model")}), 0) = 0)
+SELECT listing_id, snapshot_at, any_value(title) AS title, arg_max(array_to_string(p, ' '), (len(p), -strpos(t, {_padded("p")}))) AS phone
+FROM unnamed LEFT JOIN phones ON contains(t, {_padded("p")})
+GROUP BY listing_id, snapshot_at
+"""
+
+_NO_HYPHEN = "regexp_replace(trim(listing_id, ' '), '^MLA-([0-9]+)$', 'MLA\\1')"
+CORRECT_FALSE_REPORT_ENTRIES = f"""
+WITH mended_listings AS (
+  SELECT * REPLACE ({_NO_HYPHEN} AS listing_id, regexp_replace(trim(price, ' '), '[.,][0-9]{{1,2}}$', '') AS price) FROM raw_listings),
+mended_start AS (
+  SELECT * REPLACE ({_NO_HYPHEN} AS listing_id) FROM listing_state
+  QUALIFY row_number() OVER (PARTITION BY {_NO_HYPHEN} ORDER BY observed_at DESC, starts_with(listing_id, 'MLA-')) = 1),
+mended AS (SELECT * FROM ({REPLAY_ALL_RUNS.replace("raw_listings", "mended_listings").replace("listing_state", "mended_start")}) m),
+entries AS (
+  SELECT listing_id, previous_price, price, {_NO_HYPHEN} AS mended_id FROM ({REPLAY_ALL_RUNS}) f WHERE previous_price IS DISTINCT FROM price)
+SELECT e.*, m.previous_price AS mended_previous_price, m.price AS mended_price
+FROM entries e LEFT JOIN mended m ON m.listing_id = e.mended_id
+WHERE NOT EXISTS (
+  SELECT 1 FROM mended r WHERE r.listing_id = e.mended_id AND r.previous_price IS DISTINCT FROM r.price
+    AND r.previous_price IS NOT DISTINCT FROM e.previous_price AND r.price = e.price)
+"""
+
 # Query name -> reference SQL, for every job whose result SQL can state.
 QUERIES = {
     "raw_to_bronze": RAW_TO_BRONZE,
@@ -572,6 +612,8 @@ QUERIES = {
     "listing_price_volatility": LISTING_PRICE_VOLATILITY,
     "listing_version_history": LISTING_VERSION_HISTORY,
     "daily_runs_on_standing_lake": DAILY_RUNS_ON_STANDING_LAKE,
+    "phones_from_titles": PHONES_FROM_TITLES,
+    "correct_false_report_entries": CORRECT_FALSE_REPORT_ENTRIES,
     "best_value_offers": BEST_VALUE_OFFERS,
     "best_offer_per_phone": BEST_OFFER_PER_PHONE,
     "seller_offers_on_catalog_pages": SELLER_OFFERS_ON_CATALOG_PAGES,
