@@ -65,12 +65,13 @@ def import_lake(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
     """Imports every raw snapshot of the older lake at ``root`` and rebuilds state,
     registry and report from all raw snapshots that the new lake then holds.
 
-    The older lake is only read. Importing again replaces the same snapshots, so it adds
+    The older lake is only read. Its files hold one snapshot each, so raw and silver
+    snapshots are written without a shuffle. Importing again replaces the same snapshots, so it adds
     nothing. Returns the imported rows as stored.
     """
-    L.write_snapshots(read_dated_snapshots(spark, root), lake.raw)
+    L.write_snapshots(read_dated_snapshots(spark, root), lake.raw, rebalance=False)
     stored = L.read_snapshots(spark, lake.raw, RAW_SCHEMA)
-    L.write_snapshots(clean.to_silver(stored), lake.silver, sort_key="listing_id")
+    L.write_snapshots(clean.to_silver(stored), lake.silver, sort_key="listing_id", rebalance=False)
     silver = L.read_snapshots(spark, lake.silver, BRONZE_SCHEMA).drop("snapshot")
     rebuild_gold(spark, silver, None, spark.createDataFrame([], REGISTRY_SCHEMA), lake)
     imported = [tuple(unquote(path.rsplit("/", 1)[-1]).rsplit("_", 2)) for path in dated_folders(spark, root)]

@@ -61,6 +61,16 @@ def test_import_of_an_older_lake(spark):
     assert lake.listing_ids(spark).read().count() == 2
 
 
+def test_an_import_copies_snapshots_without_a_shuffle(spark, monkeypatch):
+    root = workspace.new_lake(spark, "older")
+    history = raw(spark, [("MLA2", 0, "10"), ("MLA1", 0, "11")])
+    history.select(*[history[new].alias(old) for old, new in migration.COLUMNS.items()]).write.parquet(f"{root}/raw/acme/acme_2024-05-01_06-00-00")
+    plans, writer = [], L._writer
+    monkeypatch.setattr(L, "_writer", lambda df, by: plans.append(df._jdf.queryExecution().executedPlan().toString()) or writer(df, by))
+    assert migration.import_lake(spark, root, Lake(workspace.new_lake(spark))).count() == 2
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
 def test_import_of_nothing(spark):
     with pytest.raises(FileNotFoundError):
         migration.import_lake(spark, workspace.new_lake(spark), Lake(workspace.new_lake(spark)))
