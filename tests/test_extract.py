@@ -1,11 +1,13 @@
 """Page parsing on a hand-written product page and its variants."""
 
 import datetime as dt
+import tracemalloc
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricetrail.functions.html import AfterLabel, Element, TableRow, extract_page
+from pricetrail.functions.html import AfterLabel, Element, TableRow, _parser, extract_page
 from pricetrail.operators import extract, links
 
 # A product page made up for the test: decoy price, heading child, a
@@ -178,3 +180,20 @@ def test_custom_fields(spark):
            extract.PageField("storage", AfterLabel("Memoria", ("span", "ui-pdp-color--BLACK ui-pdp-size--XSMALL ui-pdp-family--SEMIBOLD"), ("div", None)))]
     got = rows(extract.custom_page_fields(pages, own))
     assert got[1, "detailed_model"] == default[1, "detailed_model"] and got[1, "storage"] == ["128 GB"] and got[2, "line"] == ["noth"]
+
+
+def test_memory_does_not_grow_with_the_pages_of_a_batch():
+    page = "<p>" + "".join(f"<a href='/p/MLA{i}'>x</a>" for i in range(40))
+
+    def peak(pages):
+        html, urls = pa.array([page] * pages), pa.array([URL] * pages)
+        parse = _parser({}, True).func
+        tracemalloc.start()
+        got = parse(html, urls)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(got) == pages and len(got[-1]["links"]) == 40
+        return most
+
+    peak(10)
+    assert peak(2000) < 1.5 * peak(200)
