@@ -34,17 +34,17 @@ def run_summaries(spark: SparkSession, lake: Lake) -> DataFrame:
     return df.select(F.timestamp_micros("us").alias("snapshot_at"), *COUNTS)
 
 
-def merge_one_run(spark: SparkSession, raw: DataFrame, us: int, sources: list[str], lake: Lake) -> None:
-    """Carries one run (``snapshot_at`` in epoch microseconds) of the given sources
-    through silver, state, registry and report. The counts are observed while the
-    tables are written."""
-    gold = Edition(spark, lake)
-    rows = raw.where(F.col("snapshot_at") == F.timestamp_micros(F.lit(us)))
-    pairs = [(source, stamp(us)) for source in sources]
-    L.replace_snapshots(clean.to_silver(rows), lake.silver, pairs, sort_key="listing_id")
-    paths = L.snapshot_paths(spark, lake.silver)
-    silver = L.read_snapshots_at(spark, lake.silver, BRONZE_SCHEMA, [paths[p] for p in pairs if p in paths]) if paths else clean.to_silver(rows)
+def write_silver_runs(spark: SparkSession, raw: DataFrame, snapshots: dict[int, list[tuple[str, str]]], lake: Lake) -> None:
+    """Writes the silver snapshots of all the given runs in one pass over the raw rows.
+    ``snapshots`` holds each run's (source, stamp) pairs."""
+    rows = raw.where(F.col("snapshot_at").isin([F.timestamp_micros(F.lit(us)) for us in snapshots]))
+    L.replace_snapshots(clean.to_silver(rows), lake.silver, sorted({p for pairs in snapshots.values() for p in pairs}), sort_key="listing_id")
+
 
+def merge_one_run(spark: SparkSession, silver: DataFrame, us: int, lake: Lake) -> None:
+    """Carries the silver rows of one run (``snapshot_at`` in epoch microseconds) through
+    state, registry and report. The counts are observed while the tables are written."""
+    gold = Edition(spark, lake)
     of_state, of_registry, of_report = Observation(), Observation(), Observation()
     count = lambda condition, name: F.count_if(condition).alias(name)
     merged = merge.merge_outcomes(gold.read("listings"), runs.merge_batch(silver)).observe(
@@ -61,7 +61,8 @@ def merge_one_run(spark: SparkSession, raw: DataFrame, us: int, sources: list[st
 def run_pending(spark: SparkSession, raw: DataFrame, start_state: DataFrame, start_registry: DataFrame, lake: Lake) -> DataFrame:
     """Runs every stored run that the lake has not completed, oldest first.
 
-    The start tables serve a new lake only. A run merges the snapshots taken at its own
+    The start tables serve a new lake only. The raw rows are read once for all runs, into
+    silver snapshots; each run then reads its own. A run merges the snapshots taken at its own
     time; sources that missed it add nothing, as their older rows were merged before.
     Returns the summaries of all completed runs. When a run fails, the tables stay as
     the run before left them, and the next call resumes with the failed one.
@@ -75,8 +76,15 @@ def run_pending(spark: SparkSession, raw: DataFrame, start_state: DataFrame, sta
     sources: dict[int, set[str]] = {}
     for r in raw.select(F.unix_micros("snapshot_at").alias("us"), "source").distinct().collect():  # a row per run and source
         sources.setdefault(r["us"], set()).add(r["source"].strip(" "))
-    for us in sorted(set(sources) - done):
-        merge_one_run(spark, raw, us, sorted(sources[us]), lake)
+    pending = {us: [(source, stamp(us)) for source in sorted(sources[us])] for us in sorted(set(sources) - done)}
+    if pending:
+        write_silver_runs(spark, raw, pending, lake)
+    paths = L.snapshot_paths(spark, lake.silver)
+    for us, pairs in pending.items():
+        stored = [paths[p] for p in pairs if p in paths]  # a snapshot without complete rows may have no folder
+        silver = L.read_snapshots_at(spark, lake.silver, BRONZE_SCHEMA, stored) if stored else spark.createDataFrame([], BRONZE_SCHEMA)
+        # runs within one second share their folders
+        merge_one_run(spark, silver.where(F.col("snapshot_at") == F.timestamp_micros(F.lit(us))), us, lake)
     return run_summaries(spark, lake)
 
 

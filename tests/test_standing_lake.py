@@ -64,6 +64,29 @@ def test_separate_calls_carry_prices_forward(spark, start):
     assert (again.current_versions(spark), len(again.publications(spark))) == before
 
 
+def test_all_runs_together_read_the_raw_rows_once(spark, start):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        read.add(1)
+        return title
+
+    raw = raw_rows(spark)
+    lake = P.Lake(workspace.new_lake(spark, "standing"))
+    seen = raw.withColumn("title", counted.asNondeterministic()("title"))
+    assert summary(standing.run_pending(spark, seen, *start, lake)) == WANT
+    assert read.value == raw.count()
+
+
+def test_runs_within_one_second_are_merged_one_by_one(spark, start):
+    raw = raw_rows(spark, 1)
+    later = F.col("snapshot_at") + F.expr("interval 5 milliseconds")
+    again = raw.withColumn("snapshot_at", later).withColumn("price", F.lit("7")).withColumn("observed_at", (F.col("observed_at").cast("long") + 1).cast("string"))
+    lake = P.Lake(workspace.new_lake(spark, "standing"))
+    assert summary(standing.run_pending(spark, raw.union(again), *start, lake)) == [WANT[0], (0, 3, 4, 5, 0, 4)]
+
+
 def test_a_failed_run_changes_no_table_and_is_resumed(spark, start, monkeypatch):
     lake = P.Lake(workspace.new_lake(spark, "standing"))
     standing.run_pending(spark, raw_rows(spark, 2), *start, lake)
